@@ -15,15 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Lineage cuts and job outputs without an explicit location live below it, so
-    they survive the loss of any executor.
+    they survive the loss of any executor. When the session names no folder, one inside
+    the SQL warehouse is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        # Unset: fall back to a folder inside the session's warehouse, which a cluster
+        # keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_ledgerflow_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -55,3 +55,16 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark df for broadcast only after counting it; larger inputs stay shuffle joins."""
     return broadcast_if(df, fits_broadcast(df, max_rows))
+
+
+def ship_package_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Tasks that run Python (the workbook reader) then work on executors where the
+    package is not installed, as well as where it is shipped with ``--py-files``.
+    """
+    from pyspark import cloudpickle
+
+    import ledgerflow
+
+    cloudpickle.register_pickle_by_value(ledgerflow)
