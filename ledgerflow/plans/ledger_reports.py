@@ -27,8 +27,14 @@ def write_ledger(spark: SparkSession, tables_dir: str, out_path: str) -> DataFra
     return spark.read.parquet(out_path)
 
 
+LEG_COLUMNS = [
+    "row_ord", "side", "account", "name", "phone", "account_type", "branch", "balance",
+    "counterparty_account", "counterparty_branch", "ts", "amount", "txn_type",
+]
+
+
 def account_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legs.account_legs(read_ledger(spark, tables_dir))
+    return legs.account_legs(read_ledger(spark, tables_dir)).select(*LEG_COLUMNS)
 
 
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

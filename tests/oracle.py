@@ -1,0 +1,64 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ["transfers", "watch_picks", "workbooks"]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
+
+def norm(v):
+    """A hashable, order-insensitive form of a cell value."""
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, dict):
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, (dt.datetime, dt.date, str, int, bool)):
+        return v
+    return v
+
+
+def spark_rows(df) -> Counter:
+    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, Counter(tuple(norm(x) for x in r) for r in cur.fetchall())
+
+
+def diff(df, con, sql: str, limit: int = 5) -> str | None:
+    """None if equal, else a short description of the difference."""
+    cols, expected = duck_rows(con, sql)
+    if list(df.columns) != cols:
+        return f"columns differ: spark {df.columns} vs sql {cols}"
+    got = spark_rows(df)
+    if got == expected:
+        return None
+    missing = list((expected - got).elements())[:limit]
+    extra = list((got - expected).elements())[:limit]
+    return (
+        f"rows differ: spark {sum(got.values())} vs sql {sum(expected.values())}; "
+        f"missing {missing}; extra {extra}"
+    )
