@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.legs import RECEIVER, SENDER, account_legs
 from ledgerflow.operators.selection import involved_accounts
+from ledgerflow.session import cut_lineage, fits_broadcast
 
 TOTAL = "decimal(28,2)"
-BRANCH_MAP = f"map<string,{TOTAL}>"
 
 
 def _zero_sum(c) -> F.Column:
@@ -23,6 +23,7 @@ def _zero_sum(c) -> F.Column:
 
 
 def ledger_legs(ledger: DataFrame) -> DataFrame:
+    """Non-null-account legs with the columns per-account figures need."""
     return account_legs(
         ledger,
         carry=("row_ord", "amount"),
@@ -74,36 +75,54 @@ def account_profile_table(legs: DataFrame) -> DataFrame:
     )
 
 
-def _branch_map(legs: DataFrame, side: int, name: str) -> DataFrame:
-    entries = F.struct(F.col("branch"), F.col("amount"))
-    return (
-        branch_totals(legs, side)
-        .groupBy("account")
-        .agg(F.map_from_entries(F.array_sort(F.collect_list(entries))).alias(name))
+def branch_rollup(legs: DataFrame) -> DataFrame:
+    """Legs pre-aggregated per (account, side, counterparty branch), null branch included.
+
+    Every account figure (totals, counts, first row per role and branch maps) can be
+    rolled up from these groups, so the ledger is scanned and shuffled once.
+    """
+    return legs.groupBy("account", "side", "counterparty_branch").agg(
+        F.sum("amount").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("row_ord").alias("_first"),
+        F.min_by("name", "row_ord").alias("_name"),
+        F.min_by("account_type", "row_ord").alias("_type"),
     )
 
 
 def summary_from_legs(legs: DataFrame) -> DataFrame:
     """Profile, totals, counts and branch maps for every account present in legs."""
-    empty = F.create_map().cast(BRANCH_MAP)
-    out = (
-        account_totals(legs)
-        .join(account_profile_table(legs), "account")
-        .join(_branch_map(legs, SENDER, "_sent_map"), "account", "left")
-        .join(_branch_map(legs, RECEIVER, "_received_map"), "account", "left")
-    )
-    return out.select(
+    figures = []
+    for side, tag in ((SENDER, "sent"), (RECEIVER, "received")):
+        on_side = F.col("side") == side
+        first = F.when(on_side, F.col("_first"))
+        entry = F.when(
+            on_side & F.col("counterparty_branch").isNotNull(),
+            F.struct(
+                F.col("counterparty_branch").alias("branch"),
+                F.coalesce(F.col("_sum"), F.lit(0)).cast(TOTAL).alias("amount"),
+            ),
+        )
+        figures += [
+            _zero_sum(F.when(on_side, F.col("_sum"))).alias(f"total_{tag}"),
+            F.coalesce(F.sum(F.when(on_side, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"count_{tag}"),
+            F.min(first).alias(f"_{tag}_first"),
+            F.min_by("_name", first).alias(f"_{tag}_name"),
+            F.min_by("_type", first).alias(f"_{tag}_type"),
+            F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(f"_{tag}_map"),
+        ]
+    rolled = branch_rollup(legs).groupBy("account").agg(*figures)
+    has_sent = F.col("_sent_first").isNotNull()
+    return rolled.select(
         "account",
-        "name",
-        "account_type",
+        F.when(has_sent, F.col("_sent_name")).otherwise(F.col("_received_name")).alias("name"),
+        F.when(has_sent, F.col("_sent_type")).otherwise(F.col("_received_type")).alias("account_type"),
         "total_sent",
         "total_received",
         "count_received",
         "count_sent",
-        F.when(F.col("count_sent") > 0, F.coalesce("_sent_map", empty)).alias("sent_by_branch"),
-        F.when(F.col("count_received") > 0, F.coalesce("_received_map", empty)).alias(
-            "received_by_branch"
-        ),
+        F.when(F.col("count_sent") > 0, F.col("_sent_map")).alias("sent_by_branch"),
+        F.when(F.col("count_received") > 0, F.col("_received_map")).alias("received_by_branch"),
     )
 
 
@@ -112,11 +131,25 @@ def ledger_account_summary(ledger: DataFrame) -> DataFrame:
     return summary_from_legs(ledger_legs(ledger))
 
 
+def involved_legs(ledger: DataFrame, sel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(involved accounts per case, ledger legs worth aggregating for them).
+
+    The involved list is materialised once. When its distinct accounts fit a broadcast
+    the legs are filtered by them before aggregating; otherwise, as when a case touches
+    a utility and so most accounts, every account is aggregated (partial aggregates
+    shuffle far less than raw legs) and the join happens afterwards.
+    """
+    involved = cut_lineage(involved_accounts(sel))
+    wanted = involved.where(F.col("account").isNotNull()).select("account").distinct()
+    legs = ledger_legs(ledger)
+    if fits_broadcast(wanted):
+        legs = legs.join(F.broadcast(wanted), "account", "left_semi")
+    return involved, legs
+
+
 def account_profile(ledger: DataFrame, sel: DataFrame) -> DataFrame:
     """Name and type of each involved account of each case, from the whole ledger."""
-    involved = involved_accounts(sel)
-    wanted = involved.where(F.col("account").isNotNull()).select("account").distinct()
-    legs = ledger_legs(ledger).join(wanted, "account", "left_semi")
+    involved, legs = involved_legs(ledger, sel)
     profile = account_profile_table(legs).withColumn("_hit", F.lit(True))
     out = involved.join(profile, "account", "left")
     unknown = F.col("_hit").isNull()
@@ -131,12 +164,10 @@ def account_profile(ledger: DataFrame, sel: DataFrame) -> DataFrame:
 def account_summary(ledger: DataFrame, sel: DataFrame) -> DataFrame:
     """Full-ledger summary of every account each case's selection touches.
 
-    Only legs of involved accounts are aggregated; the involved-account list is a
-    semi-join side that adaptive execution broadcasts when it is small.
+    Figures come from one pass over the legs of the involved accounts (see
+    involved_legs), rolled up per account.
     """
-    involved = involved_accounts(sel)
-    wanted = involved.where(F.col("account").isNotNull()).select("account").distinct()
-    legs = ledger_legs(ledger).join(wanted, "account", "left_semi")
+    involved, legs = involved_legs(ledger, sel)
     summary = summary_from_legs(legs).withColumn("_hit", F.lit(True))
     out = involved.join(summary, "account", "left")
     unknown = F.col("_hit").isNull()

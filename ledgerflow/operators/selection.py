@@ -25,7 +25,9 @@ from ledgerflow.session import broadcast_if, fits_broadcast
 KINDS = ["name", "phone", "account"]
 KIND_SHIFT = 1 << 60
 
-_NO_CASES = F.array().cast("array<bigint>")
+
+def _no_cases() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 def pick_sets(picks: DataFrame) -> DataFrame:
@@ -65,8 +67,8 @@ def _match_columns(ledger: DataFrame, picks: DataFrame, kinds: Sequence[str]) ->
 
 def _cases_of_kind(k: int) -> Column:
     return F.array_union(
-        F.coalesce(F.col(f"_c_sender_{k}"), _NO_CASES),
-        F.coalesce(F.col(f"_c_receiver_{k}"), _NO_CASES),
+        F.coalesce(F.col(f"_c_sender_{k}"), _no_cases()),
+        F.coalesce(F.col(f"_c_receiver_{k}"), _no_cases()),
     )
 
 

@@ -409,3 +409,11 @@ WHERE p.value IS NULL OR NOT EXISTS (
     OR (p.kind = 'phone' AND (t.sender_phone = p.value OR t.receiver_phone = p.value))
     OR (p.kind = 'account' AND (t.sender_account = p.value OR t.receiver_account = p.value)))
 """
+
+LEDGER_ACCOUNT_SUMMARY = (
+    SELECTION
+    + ACCOUNT_FIGURES
+    + """SELECT account, name, account_type, total_sent, total_received, count_received, count_sent,
+       sent_by_branch, received_by_branch
+FROM summary"""
+)
