@@ -6,9 +6,9 @@ picked joins the case's selection once. The kinds are stacked in a fixed order,
 row matched by two kinds appears twice; ``sel_ord`` orders this bag the way the
 dashboard stacks it: kind index times 2**60 plus the row position.
 
-Matching never shuffles the ledger: each pick kind becomes a small lookup table from
-value to the sorted case ids that picked it, broadcast after its size is checked, and
-each ledger row probes it once per role.
+Matching never shuffles the ledger: the picks become one small lookup table from
+value to the sorted case ids that picked it per kind, broadcast after its size is
+checked, and each ledger row probes it once per kind and role.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import LEDGER_COLUMNS
-from ledgerflow.session import broadcast_if, fits_broadcast
+from ledgerflow.session import broadcast_if, cut_lineage, fits_broadcast
 
 # Pick kinds in stacking order; the index is the kind's place in sel_ord.
 KINDS = ["name", "phone", "account"]
@@ -45,22 +45,31 @@ def active_cases(picks: DataFrame) -> DataFrame:
     return pick_sets(picks).select("case_id").distinct()
 
 
+def case_lookup(picks: DataFrame) -> DataFrame:
+    """One row per picked value: for each kind, the sorted ids of cases picking it.
+
+    A single table serves all six probes (three kinds, two roles); it is materialised
+    once, so each probe's broadcast is a read of a small stored table.
+    """
+    sets = pick_sets(picks)
+    return sets.groupBy("value").agg(
+        *[
+            F.array_sort(F.collect_set(F.when(F.col("k") == k, F.col("case_id")))).alias(f"_cases_{k}")
+            for k in range(len(KINDS))
+        ]
+    )
+
+
 def _match_columns(ledger: DataFrame, picks: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The ledger with, per kind and role, the array of cases whose picks match the row."""
-    sets = pick_sets(picks)
-    small = fits_broadcast(sets)
+    lookup = cut_lineage(case_lookup(picks))
+    lookup = broadcast_if(lookup, fits_broadcast(lookup))
     out = ledger
     for kind in kinds:
         k = KINDS.index(kind)
-        lookup = (
-            sets.where(F.col("k") == k)
-            .groupBy("value")
-            .agg(F.array_sort(F.collect_set("case_id")).alias("cases"))
-        )
-        lookup = broadcast_if(lookup, small)
         for role in ("sender", "receiver"):
             key = f"_v_{role}_{k}"
-            side = lookup.select(F.col("value").alias(key), F.col("cases").alias(f"_c_{role}_{k}"))
+            side = lookup.select(F.col("value").alias(key), F.col(f"_cases_{k}").alias(f"_c_{role}_{k}"))
             out = out.join(side, out[f"{role}_{kind}"] == side[key], "left").drop(key)
     return out
 
@@ -77,7 +86,7 @@ def _any_match(kinds: Sequence[str]) -> Column:
     for kind in kinds:
         k = KINDS.index(kind)
         for role in ("sender", "receiver"):
-            cond = cond | F.col(f"_c_{role}_{k}").isNotNull()
+            cond = cond | (F.size(F.coalesce(F.col(f"_c_{role}_{k}"), _no_cases())) > 0)
     return cond
 
 

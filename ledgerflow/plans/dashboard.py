@@ -15,6 +15,16 @@ from ledgerflow.session import cut_lineage, work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
 
+def by_case(df: DataFrame) -> DataFrame:
+    """Range-partition rows by case before a per-case write.
+
+    Each task then writes few case folders, and a case holding most of the rows is
+    split over several tasks by the other columns, rather than landing in one.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "case_id", *[c for c in df.columns if c != "case_id"][:2])
+
+
 def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     ledger, picks = read_ledger(spark, tables_dir), read_picks(spark, tables_dir)
     sel = cut_lineage(selection.select_transactions(ledger, picks))
@@ -28,8 +38,8 @@ def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
         "map_layers": cases.map_layers(sel),
     }
     for name, df in views.items():
-        df.write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/{name}")
-    graph.write_export(cases.graph_records(sel), f"{out_dir}/graph_export", ["case_id"])
+        by_case(df).write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/{name}")
+    graph.write_export(by_case(cases.graph_records(sel)), f"{out_dir}/graph_export", ["case_id"])
     figures = metrics.case_figures(sel, picks)
     figures.write.mode("overwrite").parquet(f"{out_dir}/figures")
     return spark.read.parquet(f"{out_dir}/figures").select(*figures.columns)
