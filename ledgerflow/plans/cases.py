@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import labels
 from ledgerflow.operators import accounts, approx, candles, flows, geo, graph, metrics, selection
 from ledgerflow.operators.legs import RECEIVER, SENDER
-from ledgerflow.session import work_path
+from ledgerflow.session import cut_lineage, work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
 SUMMARY_FIGURES = ["total_sent", "total_received", "count_received", "count_sent"]
@@ -27,6 +27,26 @@ def case_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.select_transactions(ledger, picks)
 
 
+# Columns each family of multi-view jobs reads from the selection.
+NAME_COLUMNS = ["sender_name", "receiver_name"]
+FLOW_COLUMNS = [*NAME_COLUMNS, "amount"]
+GEO_COLUMNS = [*FLOW_COLUMNS, "sender_branch", "receiver_branch"]
+CANDLE_COLUMNS = [
+    "ts", "amount", "txn_type", "sender_account", "sender_name", "sender_balance",
+    "receiver_account", "receiver_name", "receiver_balance",
+]
+
+
+def shared_selection(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The selection cut to the given columns and materialised once.
+
+    Jobs that read the selection in two or more ways (nodes and edges, candles and
+    senders) then scan the ledger once instead of once per use.
+    """
+    ledger, picks = _inputs(spark, tables_dir)
+    return cut_lineage(selection.select_transactions(ledger, picks, columns=columns))
+
+
 def select_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_selection(spark, tables_dir).select("case_id", "match_kind", "sel_ord", "row_ord")
 
@@ -171,23 +191,23 @@ def candles_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeline_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, CANDLE_COLUMNS)
     return candles.timeline_accounts(sel, candles.case_candles(sel))
 
 
 def timeline_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, CANDLE_COLUMNS)
     charted = candles.timeline_accounts(sel, candles.case_candles(sel))
     return candles.timeline_titles(sel, charted)
 
 
 def timeline_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, CANDLE_COLUMNS)
     return candles.timeline_series(candles.timeline_accounts(sel, candles.case_candles(sel)))
 
 
 def timeline_charts(sel: DataFrame) -> DataFrame:
-    charted = candles.timeline_accounts(sel, candles.case_candles(sel))
+    charted = cut_lineage(candles.timeline_accounts(sel, candles.case_candles(sel)))
     titles = candles.timeline_titles(sel, charted)
     return candles.timeline_series(charted).join(titles, ["case_id", "account"], "left").select(
         "case_id", "side", "day", "account", "name", "txn_type", "series", "title", *candles.CANDLE_VALUES
@@ -195,7 +215,7 @@ def timeline_charts(sel: DataFrame) -> DataFrame:
 
 
 def case_timeline_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeline_charts(case_selection(spark, tables_dir))
+    return timeline_charts(shared_selection(spark, tables_dir, CANDLE_COLUMNS))
 
 
 # Cash-flow diagram.
@@ -206,12 +226,12 @@ def flow_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, FLOW_COLUMNS)
     return flows.flow_links(sel, flows.flow_nodes(sel))
 
 
 def flow_links_aggregated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, FLOW_COLUMNS)
     return flows.flow_links_aggregated(sel, flows.flow_nodes(sel))
 
 
@@ -235,11 +255,11 @@ def segments(sel: DataFrame) -> DataFrame:
 
 
 def geo_flow_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments(case_selection(spark, tables_dir))
+    return segments(shared_selection(spark, tables_dir, GEO_COLUMNS))
 
 
 def geo_role_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sel = case_selection(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, GEO_COLUMNS)
     return geo.role_markers(sel, geo.node_positions(sel))
 
 
@@ -248,7 +268,7 @@ def map_layers(sel: DataFrame) -> DataFrame:
 
 
 def geo_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return map_layers(case_selection(spark, tables_dir))
+    return map_layers(shared_selection(spark, tables_dir, GEO_COLUMNS))
 
 
 def edge_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +302,7 @@ def graph_records(sel: DataFrame) -> DataFrame:
 
 def graph_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Viewer records of every case's graph, also written as JSON lines per case."""
-    records = graph_records(case_selection(spark, tables_dir))
+    records = graph_records(shared_selection(spark, tables_dir, NAME_COLUMNS))
     path = out_path or work_path(spark, "graph_export")
     graph.write_export(records, path, ["case_id"])
     return spark.read.schema(records.schema).json(path).select(*records.columns)
@@ -297,8 +317,8 @@ def _picked_names(picks: DataFrame) -> DataFrame:
 
 
 def graph_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, picks = _inputs(spark, tables_dir)
-    sel = selection.select_transactions(ledger, picks)
+    picks = read_picks(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, NAME_COLUMNS)
     nodes = graph.name_nodes(sel, ["case_id"])
     roots = _picked_names(picks).join(nodes, ["case_id", "name"], "left_semi")
     return graph.neighbourhood(
@@ -307,8 +327,8 @@ def graph_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger, picks = _inputs(spark, tables_dir)
-    sel = selection.select_transactions(ledger, picks)
+    picks = read_picks(spark, tables_dir)
+    sel = shared_selection(spark, tables_dir, NAME_COLUMNS)
     given = _picked_names(picks).join(graph.name_nodes(sel, ["case_id"]), ["case_id", "name"], "left_semi")
     return graph.induced_subgraph(given, graph.name_edges(sel, ["case_id"]), ["case_id"])
 
