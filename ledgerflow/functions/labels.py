@@ -54,7 +54,7 @@ def summary_label(name: str, value: Column) -> Column:
 def branch_map_text(branch_map: Column) -> Column:
     """A branch-to-amount map as "{'branch': 1.00, ...}" in code-point order; null map is '-'."""
     entries = F.transform(
-        F.array_sort(F.map_entries(branch_map)),
+        F.sort_array(F.map_entries(branch_map)),
         lambda e: F.concat(F.lit("'"), e["key"], F.lit("': "), money_text(e["value"])),
     )
     return F.coalesce(F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")), F.lit("-"))

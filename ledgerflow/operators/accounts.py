@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.labels import money_text
 from ledgerflow.operators.legs import RECEIVER, SENDER, account_legs
 from ledgerflow.operators.selection import involved_accounts
 from ledgerflow.session import cut_lineage, fits_broadcast
@@ -90,8 +91,12 @@ def branch_rollup(legs: DataFrame) -> DataFrame:
     )
 
 
-def summary_from_legs(legs: DataFrame) -> DataFrame:
-    """Profile, totals, counts and branch maps for every account present in legs."""
+def summary_from_legs(legs: DataFrame, with_text: bool = False) -> DataFrame:
+    """Profile, totals, counts and branch maps for every account present in legs.
+
+    with_text adds sent_text and received_text, the maps as display text, rendered in
+    the same aggregation from sorted entries (no per-entry lambda).
+    """
     figures = []
     for side, tag in ((SENDER, "sent"), (RECEIVER, "received")):
         on_side = F.col("side") == side
@@ -103,16 +108,35 @@ def summary_from_legs(legs: DataFrame) -> DataFrame:
                 F.coalesce(F.col("_sum"), F.lit(0)).cast(TOTAL).alias("amount"),
             ),
         )
+        if with_text:
+            text = F.when(
+                on_side & F.col("counterparty_branch").isNotNull(),
+                F.struct(
+                    F.col("counterparty_branch").alias("branch"),
+                    F.concat(
+                        F.lit("'"), F.col("counterparty_branch"), F.lit("': "),
+                        money_text(F.coalesce(F.col("_sum"), F.lit(0)).cast(TOTAL)),
+                    ).alias("text"),
+                ),
+            )
+            entries = F.sort_array(F.collect_list(text))["text"]
+            figures.append(F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")).alias(f"_{tag}_text"))
         figures += [
             _zero_sum(F.when(on_side, F.col("_sum"))).alias(f"total_{tag}"),
             F.coalesce(F.sum(F.when(on_side, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"count_{tag}"),
             F.min(first).alias(f"_{tag}_first"),
             F.min_by("_name", first).alias(f"_{tag}_name"),
             F.min_by("_type", first).alias(f"_{tag}_type"),
-            F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(f"_{tag}_map"),
+            F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(f"_{tag}_map"),
         ]
     rolled = branch_rollup(legs).groupBy("account").agg(*figures)
     has_sent = F.col("_sent_first").isNotNull()
+    text = []
+    if with_text:
+        text = [
+            F.when(F.col("count_sent") > 0, F.col("_sent_text")).otherwise(F.lit("-")).alias("sent_text"),
+            F.when(F.col("count_received") > 0, F.col("_received_text")).otherwise(F.lit("-")).alias("received_text"),
+        ]
     return rolled.select(
         "account",
         F.when(has_sent, F.col("_sent_name")).otherwise(F.col("_received_name")).alias("name"),
@@ -123,6 +147,7 @@ def summary_from_legs(legs: DataFrame) -> DataFrame:
         "count_sent",
         F.when(F.col("count_sent") > 0, F.col("_sent_map")).alias("sent_by_branch"),
         F.when(F.col("count_received") > 0, F.col("_received_map")).alias("received_by_branch"),
+        *text,
     )
 
 
@@ -161,14 +186,14 @@ def account_profile(ledger: DataFrame, sel: DataFrame) -> DataFrame:
     )
 
 
-def account_summary(ledger: DataFrame, sel: DataFrame) -> DataFrame:
+def account_summary(ledger: DataFrame, sel: DataFrame, with_text: bool = False) -> DataFrame:
     """Full-ledger summary of every account each case's selection touches.
 
     Figures come from one pass over the legs of the involved accounts (see
     involved_legs), rolled up per account.
     """
     involved, legs = involved_legs(ledger, sel)
-    summary = summary_from_legs(legs).withColumn("_hit", F.lit(True))
+    summary = summary_from_legs(legs, with_text).withColumn("_hit", F.lit(True))
     out = involved.join(summary, "account", "left")
     unknown = F.col("_hit").isNull()
     zero = F.lit(0)
@@ -183,4 +208,9 @@ def account_summary(ledger: DataFrame, sel: DataFrame) -> DataFrame:
         F.coalesce("count_sent", zero.cast("bigint")).alias("count_sent"),
         "sent_by_branch",
         "received_by_branch",
+        *(
+            [F.coalesce("sent_text", F.lit("-")).alias("sent_text"),
+             F.coalesce("received_text", F.lit("-")).alias("received_text")]
+            if with_text else []
+        ),
     )

@@ -54,7 +54,7 @@ def case_lookup(picks: DataFrame) -> DataFrame:
     sets = pick_sets(picks)
     return sets.groupBy("value").agg(
         *[
-            F.array_sort(F.collect_set(F.when(F.col("k") == k, F.col("case_id")))).alias(f"_cases_{k}")
+            F.sort_array(F.collect_set(F.when(F.col("k") == k, F.col("case_id")))).alias(f"_cases_{k}")
             for k in range(len(KINDS))
         ]
     )

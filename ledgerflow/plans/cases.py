@@ -121,30 +121,30 @@ def summary_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _summary_with_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, picks = _inputs(spark, tables_dir)
+    return accounts.account_summary(ledger, selection.select_transactions(ledger, picks), with_text=True)
+
+
 def branch_map_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = account_summary(spark, tables_dir)
-    return summary.select(
-        "case_id",
-        "account",
-        labels.branch_map_text(F.col("sent_by_branch")).alias("sent_text"),
-        labels.branch_map_text(F.col("received_by_branch")).alias("received_text"),
-    )
+    return _summary_with_text(spark, tables_dir).select("case_id", "account", "sent_text", "received_text")
 
 
 def summary_display(summary: DataFrame) -> DataFrame:
+    """The summary table as displayed; summary must carry sent_text and received_text."""
     return summary.select(
         "case_id",
         "account",
         "name",
         "account_type",
         *[labels.summary_label(c, F.col(c)).alias(c) for c in SUMMARY_FIGURES],
-        labels.branch_map_text(F.col("sent_by_branch")).alias("sent_by_branch"),
-        labels.branch_map_text(F.col("received_by_branch")).alias("received_by_branch"),
+        F.col("sent_text").alias("sent_by_branch"),
+        F.col("received_text").alias("received_by_branch"),
     )
 
 
 def account_summary_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary_display(account_summary(spark, tables_dir))
+    return summary_display(_summary_with_text(spark, tables_dir))
 
 
 def transaction_details(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     nodes = flows.flow_nodes(sel)
     views = {
         "category_shares": metrics.category_shares(sel, ["case_id"]),
-        "account_summaries": cases.summary_display(accounts.account_summary(ledger, sel)),
+        "account_summaries": cases.summary_display(accounts.account_summary(ledger, sel, with_text=True)),
         "timeline_candles": cases.timeline_charts(sel),
         "flow_nodes": nodes,
         "flow_links": flows.flow_links(sel, nodes),
