@@ -16,13 +16,13 @@ from ledgerflow.sources.tables import read_ledger, read_picks
 
 
 def by_case(df: DataFrame) -> DataFrame:
-    """Range-partition rows by case before a per-case write.
+    """Group rows by case before a per-case write, with the rebalance hint.
 
-    Each task then writes few case folders, and a case holding most of the rows is
-    split over several tasks by the other columns, rather than landing in one.
+    Each task then writes few case folders, while adaptive execution splits a case
+    holding most of the rows over several tasks and merges small ones, with no extra
+    sampling pass over the view.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "case_id", *[c for c in df.columns if c != "case_id"][:2])
+    return df.hint("rebalance", "case_id")
 
 
 def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
