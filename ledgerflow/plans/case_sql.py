@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-case jobs in ``cases``.
+"""Expected-result SQL (DuckDB dialect) for the per-case jobs in ``cases``.
 
 Each constant states one job's result directly over the tables ``transfers`` and
 ``watch_picks``; the test suite runs it in DuckDB and compares it with the Spark job.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-ledger graph jobs in ``graphs``."""
+"""Expected-result SQL (DuckDB dialect) for the whole-ledger graph jobs in ``graphs``."""
 
 LEDGER_GRAPH = """
 WITH named AS (SELECT * FROM transfers WHERE sender_name IS NOT NULL AND receiver_name IS NOT NULL),

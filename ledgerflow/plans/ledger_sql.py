@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-ledger jobs in ``ledger_reports``.
+"""Expected-result SQL (DuckDB dialect) for the whole-ledger jobs in ``ledger_reports``.
 
 Each constant states one job's result directly over the ``transfers`` table; the test
 suite runs it in DuckDB and compares it with the Spark job.

@@ -1,4 +1,4 @@
-"""Every exact job equals its reference SQL, run in DuckDB over the same tables."""
+"""Every exact job equals its expected-result SQL, run in DuckDB over the same tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from conftest import tables
 from ledgerflow.plans import case_sql, cases, dashboard, graph_sql, graphs, ledger_reports, ledger_sql, stream_jobs
-from oracle import diff, duck
+from sql_check import diff, duck
 
 JOBS = [
     ("ledger_load", ledger_reports.ledger_load, ledger_sql.LEDGER_LOAD),
@@ -98,14 +98,14 @@ def _con(folder):
 
 
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_matches_reference_sql(spark, name, job, sql):
+def test_matches_expected_sql(spark, name, job, sql):
     folder = tables("sf0.001")
     problem = diff(job(spark, folder), _con(folder), sql)
     assert problem is None, f"{name}: {problem}"
 
 
 @pytest.mark.parametrize("name,job,sql", [j for j in JOBS if j[0] in ODD_JOBS], ids=sorted(ODD_JOBS, key=[j[0] for j in JOBS].index))
-def test_matches_reference_sql_on_dirty_tables(spark, name, job, sql):
+def test_matches_expected_sql_on_dirty_tables(spark, name, job, sql):
     folder = tables("odd")
     if not os.path.isdir(folder):
         pytest.skip("no dirty table set")

@@ -11,7 +11,7 @@ from conftest import tables
 from ledgerflow.operators import accounts, approx, metrics, selection
 from ledgerflow.plans import cases, graphs, ledger_reports, workbook_jobs
 from ledgerflow.sources.tables import read_ledger, read_picks
-from oracle import spark_rows
+from sql_check import spark_rows
 
 PLANNED = [
     cases.select_transactions, cases.account_summary, cases.category_distribution, cases.candles_all,

@@ -10,7 +10,7 @@ from conftest import tables
 from ledgerflow.operators import accounts, candles, metrics, selection
 from ledgerflow.schema import to_ledger
 from ledgerflow.streaming import jobs
-from oracle import spark_rows
+from sql_check import spark_rows
 from xlsx_writer import workbook
 from test_workbooks import H, row, sheet
 
