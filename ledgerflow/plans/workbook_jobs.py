@@ -10,8 +10,13 @@ from ledgerflow.sources.tables import read_workbooks
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(workbooks, raw cells of the newest versions, typed rows).
+
+    The raw cells are materialised once, so files are read by Python only once even
+    when a job needs both rows and rejects.
+    """
     workbooks = read_workbooks(spark, tables_dir)
-    raw = wr.latest_raw(workbooks)
+    raw = cut_lineage(wr.latest_raw(workbooks))
     return workbooks, raw, wr.typed_rows(raw)
 
 

@@ -16,6 +16,7 @@ from ledgerflow.functions.money import from_cents
 from ledgerflow.operators import accounts, candles, selection
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.schema import to_ledger
+from ledgerflow.session import cut_lineage
 from ledgerflow.sources.workbooks import raw_sheet_rows
 from ledgerflow.streaming.sources import TRANSFER_SCHEMA, WORKBOOK_SCHEMA, parquet_stream
 from ledgerflow.streaming.versioned import VersionedTable
@@ -238,7 +239,7 @@ def stream_workbook_upsert(
         new_latest = _latest_ids(seen)
         changed = new_latest.join(old_latest, ["file_name", "file_id"], "left_anti")
         fresh = batch.join(changed.select("file_id"), "file_id", "left_semi")
-        raw = raw_sheet_rows(fresh)
+        raw = cut_lineage(raw_sheet_rows(fresh))
         typed = wr.typed_rows(raw)
         names = changed.select(F.col("file_name").alias("source_file"))
         kept = ledger.before(batch_id).join(names, "source_file", "left_anti")
