@@ -185,3 +185,13 @@ def test_null_branches_give_empty_map(spark):
     s = selection.select_transactions(changed, H.picks(spark, H.STANDARD))
     k1 = [r for r in accounts.account_summary(changed, s).collect() if r.account == "K1"][0]
     assert k1.sent_by_branch == {}
+
+
+def test_other_types_chart_no_series(spark):
+    # Row 7 (a Reversal) gives candles but no chart series.
+    sel7 = selection.select_transactions(H.ledger(spark), H.picks(spark, [(1, "account", "K5")]))
+    all_candles = candles.case_candles(sel7)
+    assert all_candles.where("txn_type = 'Reversal'").count() > 0
+    series = candles.timeline_series(candles.timeline_accounts(sel7, all_candles))
+    assert series.where("txn_type = 'Reversal'").count() == 0
+    assert {r.series for r in series.collect()} == {"Sent Transactions"}
