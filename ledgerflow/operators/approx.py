@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.metrics import DIMENSIONS, _unpivot_dimensions
+from ledgerflow.operators.metrics import unpivot_dimensions
 from ledgerflow.operators.selection import active_cases
 
 # HyperLogLog++ relative standard deviation; 5% bounds hold at five sigma.
@@ -43,7 +43,7 @@ def approx_category_shares(ledger: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     total = ledger.count()
     fraction = min(1.0, sample_rows / total) if total else 1.0
     rows = ledger if fraction >= 1.0 else ledger.sample(fraction=fraction, seed=SAMPLE_SEED)
-    counts = _unpivot_dimensions(rows, []).groupBy("dimension", "value").agg(
+    counts = unpivot_dimensions(rows, []).groupBy("dimension", "value").agg(
         F.count(F.lit(1)).alias("_n")
     )
     totals = counts.groupBy("dimension").agg(F.sum("_n").alias("_total"))

@@ -33,7 +33,7 @@ def case_figures(sel: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def _unpivot_dimensions(df: DataFrame, keys: list[str]) -> DataFrame:
+def unpivot_dimensions(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(
         *keys,
         F.inline(
@@ -49,7 +49,7 @@ def category_shares(df: DataFrame, keys: list[str]) -> DataFrame:
     counts of one dimension and joined back on (keys, dimension), so no window has to
     hold a whole dimension in one task.
     """
-    counts = _unpivot_dimensions(df, keys).groupBy(*keys, "dimension", "value").agg(
+    counts = unpivot_dimensions(df, keys).groupBy(*keys, "dimension", "value").agg(
         F.count(F.lit(1)).alias("txn_count")
     )
     totals = (

@@ -40,19 +40,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """Count df and tell whether it is small enough to ship whole to every task.
 
     Meant for lookup tables whose size is not tied to the ledger, such as case picks.
+    The limit defaults to BROADCAST_MAX_ROWS, read at call time.
     """
-    return df.count() <= max_rows
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.count() <= limit
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark df for broadcast only after counting it; larger inputs stay shuffle joins."""
     return broadcast_if(df, fits_broadcast(df, max_rows))
 

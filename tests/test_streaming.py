@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -12,7 +11,7 @@ from ledgerflow.schema import to_ledger
 from ledgerflow.streaming import jobs
 from sql_check import spark_rows
 from xlsx_writer import workbook
-from test_workbooks import H, row, sheet
+from test_workbooks import row, sheet
 
 
 def _split(spark, scratch, parts=4):
