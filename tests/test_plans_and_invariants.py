@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from ledgerflow.operators import accounts, approx, metrics, selection
-from ledgerflow.plans import cases, graphs, ledger_reports, workbook_jobs
+from ledgerflow.plans import cases, graphs, ledger_reports
 from ledgerflow.sources.tables import read_ledger, read_picks
 from sql_check import spark_rows
 
@@ -36,8 +36,15 @@ def test_no_cartesian_or_python_rows(spark, job):
 
 
 def test_python_runs_only_in_the_workbook_reader(spark):
-    plan = _plan(workbook_jobs.workbook_ingest(spark, tables("sf0.001")))
+    from ledgerflow.operators import workbook_rows
+    from ledgerflow.sources.tables import read_workbooks
+
+    raw = workbook_rows.latest_raw(read_workbooks(spark, tables("sf0.001")))
+    plan = _plan(raw)
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    # typing and rejection after the reader are plain Spark expressions
+    typed = _plan(workbook_rows.typed_rows(raw))
+    assert typed.count("MapInPandas") == 1 and "BatchEvalPython" not in typed
 
 
 def test_selection_reads_only_party_columns(spark):
