@@ -1,9 +1,10 @@
 """Streaming jobs: account totals, case figures, daily candles and workbook upserts.
 
 Each job reads arriving Parquet files with the file source, whose checkpoint records
-which files every batch read, and merges each micro-batch into versioned tables (see
-``versioned``). The merges are joins and aggregates over the batch and the previous
-version, so they scale with the data like the batch jobs do.
+which files every batch read. Account totals and daily candles are streaming
+aggregations whose running state lives in Spark's state store; the case figures and
+the workbook ledger merge each micro-batch with joins. Every sink writes one version of
+its table per batch id (see ``versioned``), so replayed batches never double a row.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.money import from_cents
 from ledgerflow.operators import accounts, candles, selection
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.schema import to_ledger
@@ -45,28 +45,41 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def merge_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-account totals to the previous totals (full outer merge)."""
-    b = accounts.account_totals(accounts.ledger_legs(batch))
-    joined = previous.alias("p").join(b.alias("b"), "account", "full_outer")
-    add = lambda c, t: (F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).cast(t)
-    return joined.select(
-        "account",
-        add("total_sent", TOTAL).alias("total_sent"),
-        add("total_received", TOTAL).alias("total_received"),
-        add("count_sent", "bigint").alias("count_sent"),
-        add("count_received", "bigint").alias("count_received"),
+def upsert(table: VersionedTable, keys: list[str]):
+    """A foreachBatch sink that replaces the rows of updated keys in a versioned table."""
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        rows = updated.select(*table.schema.fieldNames())
+        kept = table.before(batch_id).join(rows.select(*keys), keys, "left_anti")
+        table.write(kept.unionByName(rows), batch_id)
+
+    return handle
+
+
+def _run_update(aggregated: DataFrame, handler, checkpoint: str) -> None:
+    query = (
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .start()
     )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def stream_account_totals(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep per-account totals current as transfer files arrive; returns the table."""
-    table = VersionedTable(spark, f"{state_dir}/account_totals", TOTALS_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_totals(table.before(batch_id), to_ledger(batch)), batch_id)
+    """Keep per-account totals current as transfer files arrive; returns the table.
 
-    _run(parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
+    The running totals are a streaming aggregation whose partial sums live in Spark's
+    state store; each batch emits only the accounts it changed, which the sink merges
+    into the totals table by account.
+    """
+    table = VersionedTable(spark, f"{state_dir}/account_totals", TOTALS_SCHEMA)
+    stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
+    totals = accounts.account_totals(accounts.ledger_legs(to_ledger(stream)))
+    _run_update(totals, upsert(table, ["account"]), f"{state_dir}/checkpoint")
     return table.latest()
 
 
@@ -122,71 +135,32 @@ def stream_kpi_totals(
 
 # Daily candles in arrival order.
 
-CANDLE_STATE_SCHEMA = T.StructType(
+CANDLE_SCHEMA = T.StructType(
     [
         T.StructField("side", T.IntegerType()),
         T.StructField("day", T.DateType()),
         T.StructField("account", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("txn_type", T.StringType()),
-        T.StructField("open_ord", T.LongType()),
-        T.StructField("open_c", T.LongType()),
-        T.StructField("high_c", T.LongType()),
-        T.StructField("low_c", T.LongType()),
-        T.StructField("close_ord", T.LongType()),
-        T.StructField("close_c", T.LongType()),
     ]
+    + [T.StructField(c, T.DecimalType(19, 2)) for c in candles.CANDLE_VALUES]
 )
 
 
-def candle_partials(ledger: DataFrame) -> DataFrame:
-    """Per candle group: first opening value and last closing value with their row_ord."""
-    rows = candles.candle_inputs(ledger, carry=["row_ord"])
-    open_ord = F.when(F.col("_before").isNotNull(), F.col("row_ord"))
-    close_ord = F.when(F.col("_after").isNotNull(), F.col("row_ord"))
-    return rows.groupBy(*candles.CANDLE_KEYS).agg(
-        F.min(open_ord).alias("open_ord"),
-        F.min_by("_before", open_ord).alias("open_c"),
-        F.max("_high").alias("high_c"),
-        F.min("_low").alias("low_c"),
-        F.max(close_ord).alias("close_ord"),
-        F.max_by("_after", close_ord).alias("close_c"),
-    )
-
-
-def merge_candles(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    p, b = previous.alias("p"), candle_partials(batch).alias("b")
-    j = p.join(b, candles.CANDLE_KEYS, "full_outer")
-    take_b_open = F.col("p.open_ord").isNull() | (F.col("b.open_ord") < F.col("p.open_ord"))
-    take_b_close = F.col("p.close_ord").isNull() | (F.col("b.close_ord") > F.col("p.close_ord"))
-    pick = lambda cond, c: F.when(cond & F.col(f"b.{c}_ord").isNotNull(), F.col(f"b.{c}")).otherwise(F.col(f"p.{c}"))
-    return j.select(
-        *candles.CANDLE_KEYS,
-        F.when(take_b_open & F.col("b.open_ord").isNotNull(), F.col("b.open_ord")).otherwise(F.col("p.open_ord")).alias("open_ord"),
-        F.when(take_b_open & F.col("b.open_ord").isNotNull(), F.col("b.open_c")).otherwise(F.col("p.open_c")).alias("open_c"),
-        F.greatest("p.high_c", "b.high_c").alias("high_c"),
-        F.least("p.low_c", "b.low_c").alias("low_c"),
-        F.when(take_b_close & F.col("b.close_ord").isNotNull(), F.col("b.close_ord")).otherwise(F.col("p.close_ord")).alias("close_ord"),
-        F.when(take_b_close & F.col("b.close_ord").isNotNull(), F.col("b.close_c")).otherwise(F.col("p.close_c")).alias("close_c"),
-    )
-
-
 def stream_daily_candles(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Maintain daily candles as transfers arrive; late rows update their own past day."""
-    table = VersionedTable(spark, f"{state_dir}/daily_candles", CANDLE_STATE_SCHEMA)
+    """Maintain daily candles as transfers arrive; late rows update their own past day.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_candles(table.before(batch_id), to_ledger(batch)), batch_id)
-
-    _run(parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
-    state = table.latest()
-    return state.select(
-        *candles.CANDLE_KEYS,
-        from_cents(F.col("open_c")).alias("open"),
-        from_cents(F.col("high_c")).alias("high"),
-        from_cents(F.col("low_c")).alias("low"),
-        from_cents(F.col("close_c")).alias("close"),
-    )
+    A streaming aggregation keeps each candle's partial state (first and last value with
+    their arrival position, extremes) in Spark's state store. No watermark is set, so a
+    row of any lateness still reaches its day; the state grows with the number of
+    candles, not with rows. Each batch upserts the candles it changed.
+    """
+    table = VersionedTable(spark, f"{state_dir}/daily_candles", CANDLE_SCHEMA)
+    stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
+    rows = candles.candle_inputs(to_ledger(stream), carry=["row_ord"])
+    agg = rows.groupBy(*candles.CANDLE_KEYS).agg(*candles.candle_aggregates(F.col("row_ord")))
+    _run_update(candles.finish_candles(agg, candles.CANDLE_KEYS), upsert(table, candles.CANDLE_KEYS), f"{state_dir}/checkpoint")
+    return table.latest()
 
 
 # Workbook upserts.
