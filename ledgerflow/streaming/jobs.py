@@ -100,26 +100,45 @@ def stream_kpi_totals(
 ) -> DataFrame:
     """Keep every case's count, amount and distinct involved accounts current.
 
-    Counts and amounts are additive and merged by case; distinct accounts are kept as
-    the set of (case, account) pairs seen so far, merged by union.
+    Two streaming queries read the same files. One aggregates count and amount per case
+    in the state store and upserts the changed cases. The other drops (case, account)
+    pairs already seen, using the state store, and writes each batch's new pairs to a
+    folder of their own, so the work per batch follows the batch; a replayed batch
+    overwrites its own folder.
     """
     counts = VersionedTable(spark, f"{state_dir}/case_counts", CASE_COUNTS_SCHEMA)
-    pairs = VersionedTable(spark, f"{state_dir}/case_accounts", CASE_ACCOUNTS_SCHEMA)
+    pairs_root = f"{state_dir}/case_accounts"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sel = selection.select_transactions(to_ledger(batch), picks)
-        b = sel.groupBy("case_id").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-        merged = counts.before(batch_id).alias("p").join(b.alias("b"), "case_id", "full_outer").select(
-            "case_id",
-            (F.coalesce("p.txn_count", F.lit(0)) + F.coalesce("b.txn_count", F.lit(0))).cast("bigint").alias("txn_count"),
-            (F.coalesce("p.total_amount", F.lit(0)) + F.coalesce("b.total_amount", F.lit(0))).cast(TOTAL).alias("total_amount"),
-        )
-        counts.write(merged, batch_id)
-        seen = pairs.before(batch_id).unionByName(selection.involved_accounts(sel)).distinct()
-        pairs.write(seen, batch_id)
+    def selected() -> DataFrame:
+        stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
+        return selection.select_transactions(to_ledger(stream), picks)
+
+    per_case = selected().groupBy("case_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("txn_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("total_amount"),
+    )
+    _run_update(per_case, upsert(counts, ["case_id"]), f"{state_dir}/checkpoint_counts")
+
+    def write_new_pairs(new_pairs: DataFrame, batch_id: int) -> None:
+        new_pairs.write.mode("overwrite").parquet(f"{pairs_root}/batch_id={batch_id}")
 
-    _run(parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
-    accounts_per_case = pairs.latest().groupBy("case_id").agg(F.count(F.lit(1)).alias("involved_accounts"))
+    pairs = selection.involved_accounts(selected())
+    query = (
+        pairs.writeStream.outputMode("append")
+        .foreachBatch(write_new_pairs)
+        .option("checkpointLocation", f"{state_dir}/checkpoint_accounts")
+        .start()
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    try:
+        seen = spark.read.schema(CASE_ACCOUNTS_SCHEMA).parquet(pairs_root)
+    except Exception:
+        seen = spark.createDataFrame([], CASE_ACCOUNTS_SCHEMA)
+    accounts_per_case = seen.groupBy("case_id").agg(F.count(F.lit(1)).alias("involved_accounts"))
     return (
         selection.active_cases(picks)
         .join(counts.latest(), "case_id", "left")
