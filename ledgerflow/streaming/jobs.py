@@ -211,35 +211,47 @@ def _latest_ids(versions: DataFrame) -> DataFrame:
     )
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def stream_workbook_upsert(
     spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Keep the workbook ledger and quarantine current as file versions arrive.
 
     Per batch, the newest version of each file name is recomputed over every version
-    seen; names whose newest version changed lose all their rows, and only the new
-    newest versions are parsed. An older version arriving late changes nothing.
-    Returns (ledger, quarantine).
+    seen (a small table, one row per upload). Only versions that became newest are
+    parsed; their rows and rejects are written to partitions of their own file_id, with
+    dynamic overwrite so a replayed batch rewrites the same partitions. The ledger is the
+    stored rows of each name's newest version, so a newer version replaces all rows of
+    the older one, and an older version arriving late changes nothing. Returns
+    (ledger, quarantine).
     """
     versions = VersionedTable(spark, f"{state_dir}/versions", VERSIONS_SCHEMA)
-    ledger = VersionedTable(spark, f"{state_dir}/ledger", INGEST_SCHEMA)
-    quarantine = VersionedTable(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
+    rows_path, rejects_path = f"{state_dir}/rows", f"{state_dir}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = versions.before(batch_id)
         seen = before.unionByName(batch.select(*VERSIONS_SCHEMA.fieldNames())).distinct()
-        old_latest = _latest_ids(before)
-        new_latest = _latest_ids(seen)
-        changed = new_latest.join(old_latest, ["file_name", "file_id"], "left_anti")
+        changed = _latest_ids(seen).join(_latest_ids(before), ["file_name", "file_id"], "left_anti")
         fresh = batch.join(changed.select("file_id"), "file_id", "left_semi")
         raw = cut_lineage(raw_sheet_rows(fresh))
         typed = wr.typed_rows(raw)
-        names = changed.select(F.col("file_name").alias("source_file"))
-        kept = ledger.before(batch_id).join(names, "source_file", "left_anti")
-        ledger.write(kept.unionByName(wr.ingested(typed)), batch_id)
-        q_kept = quarantine.before(batch_id).join(changed.select("file_name"), "file_name", "left_anti")
-        quarantine.write(q_kept.unionByName(wr.rejects(raw, typed)), batch_id)
+        for df, path in ((wr.ingested(typed), rows_path), (wr.rejects(raw, typed), rejects_path)):
+            (
+                df.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_id")
+                .parquet(path)
+            )
         versions.write(seen, batch_id)
 
     _run(parquet_stream(spark, source, WORKBOOK_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
-    return ledger.latest(), quarantine.latest()
+    newest = _latest_ids(versions.latest()).select("file_id")
+    ledger = _read_or_empty(spark, rows_path, INGEST_SCHEMA).join(newest, "file_id", "left_semi")
+    quarantine = _read_or_empty(spark, rejects_path, QUARANTINE_SCHEMA).join(newest, "file_id", "left_semi")
+    return ledger.select(*INGEST_SCHEMA.fieldNames()), quarantine.select(*QUARANTINE_SCHEMA.fieldNames())
