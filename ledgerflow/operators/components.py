@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import cut_lineage
 
-MAX_ROUNDS = 100
+# Rounds are O(log^2 n) in the worst case and far fewer in practice; this guard only
+# turns a would-be endless loop into an error, never into a partial answer.
+MAX_ROUNDS = 1000
 
 
 def _canonical(df: DataFrame) -> DataFrame:
@@ -41,17 +43,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every upper end has a single lower end that is no edge's upper end.
+
+    Then every edge joins a node to its star's centre, which is smaller than all of the
+    star's nodes, and distinct stars share no node: each star is a whole component.
+    """
+    two_centres = edges.groupBy("hi").count().where(F.col("count") > 1)
+    if two_centres.limit(1).count() > 0:
+        return False
+    centres_that_point = edges.select(F.col("lo").alias("hi")).join(edges, "hi", "left_semi")
+    return centres_that_point.limit(1).count() == 0
+
+
 def star_edges(edges: DataFrame) -> DataFrame:
     """Iterate to the fixed point on undirected edges (name_a, name_b)."""
     current = cut_lineage(
         _canonical(edges.select(F.col("name_a").alias("u"), F.col("name_b").alias("v")))
     )
     for _ in range(MAX_ROUNDS):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             return current
+        current = cut_lineage(_small_star(_large_star(current)))
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
