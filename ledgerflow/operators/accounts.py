@@ -80,14 +80,21 @@ def branch_rollup(legs: DataFrame) -> DataFrame:
     """Legs pre-aggregated per (account, side, counterparty branch), null branch included.
 
     Every account figure (totals, counts, first row per role and branch maps) can be
-    rolled up from these groups, so the ledger is scanned and shuffled once.
+    rolled up from these groups, so the ledger is scanned and shuffled once. The pass
+    over the legs groups by name and type as well, so its buffers are fixed-width and
+    it runs as a hash aggregate; the string picks run on that much smaller result.
     """
-    return legs.groupBy("account", "side", "counterparty_branch").agg(
+    fine = legs.groupBy("account", "side", "counterparty_branch", "name", "account_type").agg(
         F.sum("amount").alias("_sum"),
         F.count(F.lit(1)).alias("_n"),
         F.min("row_ord").alias("_first"),
-        F.min_by("name", "row_ord").alias("_name"),
-        F.min_by("account_type", "row_ord").alias("_type"),
+    )
+    return fine.groupBy("account", "side", "counterparty_branch").agg(
+        F.sum("_sum").cast(TOTAL).alias("_sum"),
+        F.sum("_n").alias("_n"),
+        F.min("_first").alias("_first"),
+        F.min_by("name", "_first").alias("_name"),
+        F.min_by("account_type", "_first").alias("_type"),
     )
 
 
