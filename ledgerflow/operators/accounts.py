@@ -62,14 +62,16 @@ def account_profile_table(legs: DataFrame) -> DataFrame:
     """
     picks = []
     for side, tag in ((SENDER, "s"), (RECEIVER, "r")):
-        order = F.when(F.col("side") == side, F.col("row_ord"))
+        order = F.when(F.col("side") == side, F.col("_first"))
         picks += [
             F.min(order).alias(f"_{tag}_first"),
             F.min_by("name", order).alias(f"_{tag}_name"),
             F.min_by("account_type", order).alias(f"_{tag}_type"),
         ]
     has_sent = F.col("_s_first").isNotNull()
-    return legs.groupBy("account").agg(*picks).select(
+    # First row per (account, side, name, type) by hash aggregate, then the pick.
+    firsts = legs.groupBy("account", "side", "name", "account_type").agg(F.min("row_ord").alias("_first"))
+    return firsts.groupBy("account").agg(*picks).select(
         "account",
         F.when(has_sent, F.col("_s_name")).otherwise(F.col("_r_name")).alias("name"),
         F.when(has_sent, F.col("_s_type")).otherwise(F.col("_r_type")).alias("account_type"),
