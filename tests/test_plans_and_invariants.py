@@ -122,3 +122,18 @@ def test_approx_category_shares_bounds(spark, sample_rows):
             assert key not in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= tol
+
+
+def _aggregate_lines(plan: str, first_key: str) -> list[str]:
+    return [line.strip() for line in plan.splitlines() if "Aggregate" in line and f"keys=[{first_key}" in line.replace("key=[", "keys=[")]
+
+
+def test_ledger_sized_levels_are_hash_aggregates(spark):
+    # The account rollup's first level groups all legs: it must stay a hash aggregate.
+    plan = _plan(ledger_reports.ledger_account_summary(spark, tables("sf0.001")))
+    fine = [line for line in _aggregate_lines(plan, "account") if "account_type" in line.split("functions")[0]]
+    assert fine and all(line.lstrip("+- ").startswith("HashAggregate") for line in fine)
+    # Selection-order candles aggregate cents with long orderings: hash aggregates too.
+    candle_plan = _plan(cases.candles_all(spark, tables("sf0.001")))
+    candle_aggs = [line for line in candle_plan.splitlines() if "Aggregate" in line and "min_by" in line]
+    assert candle_aggs and all("HashAggregate" in line for line in candle_aggs)
