@@ -86,9 +86,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def raw_sheet_rows(versions: DataFrame) -> DataFrame:
-    """Raw cells of each workbook version's first sheet (input: file_id, file_name, content)."""
+    """Raw cells of each workbook version's first sheet (input: file_id, file_name, content).
+
+    Files are first rebalanced by file_id: adaptive execution then spreads them over
+    tasks of about the advisory partition size, so parsing (Python, slower than moving
+    the bytes) runs in parallel and each task holds a bounded amount of file content.
+    """
     ship_package_code()
-    out = versions.select("file_id", "file_name", "content").mapInPandas(_parse_batches, RAW_SCHEMA)
+    files = versions.select("file_id", "file_name", "content").hint("rebalance", "file_id")
+    out = files.mapInPandas(_parse_batches, RAW_SCHEMA)
     return out.withColumn("sheet_row", F.col("sheet_row").cast("int"))
 
 
