@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import Batches, batch_of, map_batches, mix64, text_bytes
+from ledgerflow.llm.text import Batches, batch_of, map_batches, mix64, most_frequent, text_bytes
 from ledgerflow.operators.components import star_edges
 from ledgerflow.session import broadcast_if_small, cut_lineage
 
@@ -160,16 +160,7 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield batch_of(shingle=values[often].view(np.int64), n=counts[often])
 
     rows = map_batches(texts.select("text"), count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = cut_lineage(rows)
-    # Counts in steps of a quarter power of two: some hundred rows at any size.
-    steps = rows.groupBy(F.floor(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
-    total, least = 0, 0
-    for step in steps:
-        total += step["count"]
-        if total > FREQUENT_SHINGLES:
-            least = step["step"] + 1
-            break
-    table = rows.where(F.floor(4 * F.log2("n")) >= least).toArrow()
+    table = most_frequent(rows, FREQUENT_SHINGLES).toArrow()
     values, counts = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(values)
     return values[order], counts[order]

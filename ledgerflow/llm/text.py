@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import ship_package_code
+from ledgerflow.session import cut_lineage, ship_package_code
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,3 +52,20 @@ def mix64(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> np.uint64(31)
     return values
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows (..., n) of highest n, at most limit of them and all or none of equal n.
+
+    The least n is found from a histogram in steps of a quarter power of two, some hundred
+    rows at any size, so no rows are sorted or sent to the driver.
+    """
+    counts = cut_lineage(counts)
+    step = F.floor(4 * F.log2("n"))
+    total, least = 0, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > limit:
+            least = row["step"] + 1
+            break
+    return counts.where(step >= least)
