@@ -22,11 +22,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import Batches, batch_of, map_batches, mix64, text_bytes
-from ledgerflow.session import broadcast_if, cut_lineage, ship_package_code
+from ledgerflow.session import cut_lineage, ship_package_code
 
 LENGTH = 400
 GRAM = 64
@@ -34,8 +34,8 @@ GRAM = 64
 BLOCK = 1 << 19
 PLACE_BITS = np.uint64(20)
 SUFFIXES_PER_GROUP = 50_000
-# Lists of at most so many places in texts are sent to every task; longer ones are joined.
-BROADCAST_PLACES = 1_000_000
+# Columns added to the documents on their way.
+KEY, ANCHORS = "_text_key", "_anchors"
 
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -190,7 +190,10 @@ def _front_coded_runs(groups: int, length: int):
             for i in range(0, batch.num_rows, 2048):
                 run += 1
                 seen: dict[tuple, list] = {}
-                for key, text, places in zip(*(batch.column(c).slice(i, 2048).to_pylist() for c in range(3))):
+                part = batch.slice(i, 2048)
+                texts = part.column("text").cast(pa.binary())
+                for key, text, places in zip(part.column(KEY).to_pylist(), texts, part.column(ANCHORS).to_pylist()):
+                    text = text.as_py()
                     anchors, first, last, grams = units(text, length)
                     chosen = np.flatnonzero(np.isin(anchors, places))
                     for anchor, a, b, gram in zip(*(x[chosen].tolist() for x in (anchors, first, last, grams))):
@@ -260,17 +263,15 @@ def _merged_windows(length: int):
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """(text_key, text): rows of one key are equal in id and text, and so are their windows."""
-    return docs.select(_key(), text_bytes().alias("text"))
-
-
-def _key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("text_key")
+    """docs with a key: rows of one key are equal in id and text, and so are their windows."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(text_key, firsts, lasts): ranges of starts of the length-byte strings that occur elsewhere."""
-    texts = _keyed(docs).where(F.octet_length("text") >= length)
+    """(text_key, firsts, lasts): ranges of starts of the length-byte strings that occur elsewhere.
+
+    docs carries the texts' key.
+    """
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
@@ -278,15 +279,17 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 anchors, _, _, grams = units(text.as_py(), length)
                 yield batch_of(gram=grams, text_key=np.full(len(grams), key), anchor=anchors)
 
-    anchors = cut_lineage(map_batches(texts, find, "gram bigint, text_key bigint, anchor bigint"))
+    long = docs.select(KEY, text_bytes().alias("text")).where(F.octet_length("text") >= length)
+    anchors = cut_lineage(map_batches(long, find, "gram bigint, text_key bigint, anchor bigint"))
     repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = cut_lineage(anchors.join(repeated, "gram", "left_semi").select("text_key", "anchor"))
-    n_places = places.count()
     # The anchors of one text, at most one for each of its bytes.
-    by_text = places.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
-    chosen = texts.join(broadcast_if(by_text, n_places <= BROADCAST_PLACES), "text_key")
-    groups = max(1, n_places // SUFFIXES_PER_GROUP, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    suffixes = map_batches(chosen.select("text_key", "text", "anchors"), _front_coded_runs(groups, length), SUFFIX)
+    by_text = places.groupBy(F.col("text_key").alias(KEY)).agg(F.collect_set("anchor").alias(ANCHORS))
+    groups = max(
+        1, places.count() // SUFFIXES_PER_GROUP, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
+    # All columns take part, so that this exchange of the texts also serves the final join.
+    suffixes = map_batches(docs.join(by_text, KEY), _front_coded_runs(groups, length), SUFFIX)
     windows = suffixes.groupBy("group").applyInArrow(_merged_windows(length), WINDOWS)
     return windows.groupBy("text_key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
@@ -316,11 +319,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Every occurrence of a repeated string goes, the first included. A null text is empty.
     """
     ship_package_code()
-    windows = cut_lineage(repeated_windows(docs, length))
-    ranges = windows.agg(F.sum(F.size("firsts"))).first()[0] or 0
-    rows = docs.select(F.struct("*").alias("document"), _key(), text_bytes().alias("text"))
-    return rows.join(broadcast_if(windows, ranges <= BROADCAST_PLACES), "text_key", "left").select(
-        "document", "text", _cut(length)("text", "firsts", "lasts").alias("cut")
+    keyed = _keyed(docs)
+    windows = repeated_windows(keyed, length)
+    return keyed.join(windows, F.col(KEY) == F.col("text_key"), "left").select(
+        F.struct(*docs.columns).alias("document"), _cut(length)(text_bytes(), "firsts", "lasts").alias("cut")
     )
 
 
@@ -337,8 +339,8 @@ def trimmed_documents(docs: DataFrame) -> DataFrame:
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every text of the documents table once repeated 400-byte strings are gone."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    n_bytes, n_kept = F.octet_length("text").cast("long"), F.octet_length("cut.kept").cast("long")
+    n_bytes = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
     return without_repeats(docs).select(
-        "document.doc_id", n_bytes.alias("n_bytes"), (n_bytes - n_kept).alias("n_removed"),
+        "document.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("cut.kept")).alias("n_removed"),
         F.col("cut.spans").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
