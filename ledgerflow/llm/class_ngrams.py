@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import Batches, batch_of, hashed_fold, map_batches, text_bytes
+from ledgerflow.llm.text import Batches, batch_of, hashed_fold, map_batches, most_frequent, text_bytes
 from ledgerflow.session import cut_lineage
 
 TRAINING_FOLDS = 10
@@ -30,7 +30,7 @@ CLASSES = 64
 UNIT_WORDS = 512
 ENDINGS = 512
 ENDING_BYTES = 3
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 ADDED = 0.1
 # Weight of the classes' overall shares in the transitions from a class.
 TRANSITION_PRIOR = 10.0
@@ -185,22 +185,22 @@ class ClassBigrams:
 def trained(training: DataFrame, counts: DataFrame) -> ClassBigrams:
     """The model of the training texts (text as bytes) and their word counts."""
     # At most FREQUENT_WORDS rows.
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    lexicon = Lexicon([bytes(word) for word in frequent["word"]], frequent["n"].to_numpy(float))
+    frequent = most_frequent(counts, FREQUENT_WORDS).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    lexicon = Lexicon(frequent["word"].to_pylist(), frequent["n"].to_numpy())
     spark, size = training.sparkSession, UNIT_WORDS + ENDINGS
     # At most one row for each pair of units.
-    table = unit_pairs(training, spark.sparkContext.broadcast(lexicon)).toPandas()
+    table = unit_pairs(training, spark.sparkContext.broadcast(lexicon)).toArrow()
     pairs = np.zeros(size * size)
-    pairs[table["pair"].to_numpy(np.int64)] = table["n"]
-    own = frequent.head(UNIT_WORDS)
+    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
     unit = UNIT_WORDS + F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
     short = F.octet_length("word") < ENDING_BYTES
     unit = F.when(short, UNIT_WORDS + F.crc32("word") % ENDINGS).otherwise(unit)
     by_unit = counts.groupBy(unit.alias("unit")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).toPandas()
     words, total = np.zeros(size), np.zeros(size)
     words[by_unit["unit"]], total[by_unit["unit"]] = by_unit["words"], by_unit["n"]
-    for i, (word, n) in enumerate(zip(own["word"], own["n"])):
-        ending = Lexicon.ending(bytes(word))
+    own = frequent.slice(0, UNIT_WORDS)
+    for i, (word, n) in enumerate(zip(own["word"].to_pylist(), own["n"].to_pylist())):
+        ending = Lexicon.ending(word)
         words[ending] -= 1
         total[ending] -= n
         words[i], total[i] = 1, n

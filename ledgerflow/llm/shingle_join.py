@@ -17,7 +17,8 @@ gives n - 1 links, not all pairs.
 
 from __future__ import annotations
 
-from itertools import groupby
+import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -84,24 +85,34 @@ def _folded(bitmap: int, width: int) -> int:
     return bitmap
 
 
-class SignatureTree:
-    """Joins a list of sets with itself; links() gives a forest that connects all linked sets."""
-
-    def __init__(self, sizes: list[int], bitmaps: list[int], confirm=lambda a, b: True):
-        """confirm: tells whether two sets (by place in the lists) whose bound allows it do link."""
-        self.order = sorted(range(len(sizes)), key=sizes.__getitem__)
-        self.sizes, self.confirm = sizes, confirm
-        width = min(b.bit_length() for b in bitmaps) - 1
-        self.bitmaps = [_folded(b, width) for b in bitmaps]
-        self.parent = list(range(len(sizes)))
-        self.found: list[tuple[int, int]] = []
-
-    def _root(self, i: int) -> int:
+class Forest:
+    """Sets connected so far, and the links that connected them."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+        self.links: list[tuple[int, int]] = []
+
+    def root(self, i: int) -> int:
         while self.parent[i] != i:
             self.parent[i] = self.parent[self.parent[i]]
             i = self.parent[i]
         return i
 
+    def link(self, a: int, b: int) -> None:
+        self.parent[self.root(a)] = self.root(b)
+        self.links.append((a, b))
+
+
+class SignatureTree:
+    """Joins some sets with each other, adding the links still needed to connect them to a forest."""
+
+    def __init__(self, members: list[int], sizes: list[int], bitmaps: list[int], forest: Forest, confirm):
+        """members: places in the other lists; confirm: tells if two sets whose bound allows it do link."""
+        self.order = sorted(members, key=sizes.__getitem__)
+        self.sizes, self.forest, self.confirm, self._root = sizes, forest, confirm, forest.root
+        width = min(bitmaps[i].bit_length() for i in members) - 1
+        self.bitmaps = {i: _folded(bitmaps[i], width) for i in members}
+
     def _node(self, low: int, high: int) -> list:
         """[bitmap, smallest size, largest size, most shingles that share bits, halves, set, whole]"""
         if high - low == 1:
@@ -136,17 +147,31 @@ class SignatureTree:
             return
         if not a[4] and not b[4]:
             if self.confirm(a[5], b[5]):
-                self.parent[self._root(a[5])] = self._root(b[5])
-                self.found.append((a[5], b[5]))
+                self.forest.link(a[5], b[5])
             return
         if not b[4] or (a[4] and a[2] - a[1] >= b[2] - b[1]):
             a, b = b, a
         for half in b[4]:
             self._pair(a, half)
 
-    def links(self) -> list[tuple[int, int]]:
+    def join(self) -> None:
         self._inner(self._node(0, len(self.order)))
-        return self.found
+
+
+def linked(lists: Iterable[list[int]], sizes: list[int], bitmaps: list[int], confirm=lambda a, b: True) -> list[tuple[int, int]]:
+    """Links that connect all sets that share a list and may link, by place in sizes and bitmaps."""
+    forest = Forest(len(sizes))
+    # Linked sizes differ by a quarter at most, so they lie in one band or in two that adjoin.
+    bands = [int(math.log(size, 1.25)) for size in sizes]
+    for members in lists:
+        by_band: dict[int, list[int]] = {}
+        for i in members:
+            by_band.setdefault(bands[i], []).append(i)
+        for band, own in by_band.items():
+            near = own + by_band.get(band + 1, [])
+            if len(near) > 1:
+                SignatureTree(near, sizes, bitmaps, forest, confirm).join()
+    return forest.links
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -188,9 +213,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
                     known = np.where(frequent[at] == hashes, counts[at], 0)
-                # Linked sets share at least 80% of either, so one of these is common to both.
-                first = n - (4 * n + 4) // 5 + 1 if n else 0
-                leading.append(hashes[np.lexsort((hashes, known))[:first]].view(np.int64))
+                leading.append(_leading(hashes, known).view(np.int64))
                 bitmap = signature(hashes)
                 bitmaps.append(bitmap.to_bytes(bitmap.bit_length() // 8 + 1, "little"))
             yield batch_of(
@@ -216,26 +239,56 @@ def _lists(table: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(name[chosen], length[chosen]), "set_id": sets[places]})
 
 
+def _pairs(sets: list[int], links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({
+        "name_a": pa.array([sets[a] for a, _ in links], pa.int64()), "name_b": pa.array([sets[b] for _, b in links], pa.int64())
+    })
+
+
 def _candidates(table: pa.Table) -> pa.Table:
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("list", "n_shingles", "set_id", "bitmap"))))
-    pairs = set()
-    for _, members in groupby(rows, key=lambda row: row[0]):
-        _, sizes, sets, bitmaps = zip(*members)
-        found = SignatureTree(list(sizes), [int.from_bytes(b, "little") for b in bitmaps]).links()
-        pairs.update((sets[a], sets[b]) for a, b in found)
-    return pa.table({"name_a": pa.array([a for a, _ in pairs], pa.int64()), "name_b": pa.array([b for _, b in pairs], pa.int64())})
+    place: dict[int, int] = {}
+    sizes, bitmaps, lists = [], [], {}
+    for name, set_id, size, bitmap in zip(*(table[c].to_pylist() for c in ("list", "set_id", "n_shingles", "bitmap"))):
+        if set_id not in place:
+            place[set_id] = len(place)
+            sizes.append(size)
+            bitmaps.append(int.from_bytes(bitmap, "little"))
+        lists.setdefault(name, []).append(place[set_id])
+    return _pairs(list(place), linked(lists.values(), sizes, bitmaps))
+
+
+def _leading(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that linked sets have one in common.
+
+    known: how frequent each shingle is, by a count that is the same for all sets compared.
+    """
+    n = len(hashes)
+    # Linked sets share at least 80% of either.
+    return hashes[np.lexsort((hashes, known))[: n - (4 * n + 4) // 5 + 1 if n else 0]]
 
 
 def _confirmed(table: pa.Table) -> pa.Table:
-    sets = table["set_id"].to_pylist()
     hashes = [shingles(text.as_py()) for text in table["text"]]
+    sizes = [len(h) for h in hashes]
+    # Frequencies within the group are exact, so fewer sets share a leading shingle here.
+    _, place, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    leading = [_leading(h, known) for h, known in zip(hashes, np.split(counts[place], np.cumsum(sizes)[:-1]))]
+    shingle, member = np.concatenate(leading), np.repeat(np.arange(len(hashes)), [len(x) for x in leading])
+    order = np.argsort(shingle, kind="stable")
+    start = np.flatnonzero(np.diff(shingle[order]) != 0) + 1
+    lists = {tuple(x.tolist()) for x in np.split(member[order], start) if len(x) > 1}
+    different: set[tuple[int, int]] = set()
 
     def confirm(a: int, b: int) -> bool:
-        x, y = hashes[a], hashes[b]
-        return similar(len(x) + len(y) - len(np.union1d(x, y)), len(x), len(y))
-
-    found = SignatureTree([len(h) for h in hashes], [signature(h) for h in hashes], confirm).links()
-    return pa.table({"name_a": pa.array([sets[a] for a, _ in found], pa.int64()), "name_b": pa.array([sets[b] for _, b in found], pa.int64())})
+        if (a, b) in different or (b, a) in different:
+            return False
+        both = np.sort(np.concatenate([hashes[a], hashes[b]]))
+        if similar(int((both[1:] == both[:-1]).sum()), sizes[a], sizes[b]):
+            return True
+        different.add((a, b))
+        return False
+
+    return _pairs(table["set_id"].to_pylist(), linked(sorted(lists), sizes, [signature(h) for h in hashes], confirm))
 
 
 PAIR = "name_a bigint, name_b bigint"
