@@ -101,7 +101,7 @@ class PpmModels:
             longer = self._extend(three, p[kept % size**2])
             table[:, :, k] = -np.log2(np.concatenate([p, longer]))
         table[:, -1, :] += np.log2(256 - len(frequent))
-        self.table = table.reshape(-1, langs)
+        self.table = table.reshape(len(table) * size, langs)
 
     @staticmethod
     def _extend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -149,7 +149,7 @@ def trained(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Pp
         .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     )
     # The distinct four-byte runs of the bounded sample.
-    return PpmModels(four_byte_counts(chosen).toPandas())
+    return PpmModels(four_byte_counts(chosen).toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, models: PpmModels) -> DataFrame:
