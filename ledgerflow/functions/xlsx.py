@@ -14,6 +14,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -40,19 +41,17 @@ def number_text(raw: str) -> str:
     raw = raw.strip()
     if _INTEGER.match(raw):
         return raw.lstrip("+")
-    text = repr(float(raw))
-    return text[:-2] if text.endswith(".0") else text
+    text = format(Decimal(repr(float(raw))), "f")
+    return text.removesuffix(".0")
 
 
 def _text_of(elem: ET.Element) -> str:
     """Concatenated text of all <t> descendants outside phonetic runs."""
-    parts = []
-    for node in elem.iter():
-        if node.tag == f"{MAIN}rPh":
-            continue
-        if node.tag == f"{MAIN}t" and node.text:
-            parts.append(node.text)
-    return "".join(parts)
+    if elem.tag == f"{MAIN}rPh":
+        return ""
+    if elem.tag == f"{MAIN}t":
+        return elem.text or ""
+    return "".join(map(_text_of, elem))
 
 
 def _first_sheet(z: zipfile.ZipFile) -> tuple[str, bool]:
@@ -82,7 +81,11 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 def _rows(data: bytes, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
     row_no = 0
-    for _, elem in ET.iterparse(io.BytesIO(data), events=("end",)):
+    rows = None
+    for event, elem in ET.iterparse(io.BytesIO(data), events=("start", "end")):
+        if event == "start":
+            rows = elem if elem.tag == f"{MAIN}sheetData" else rows
+            continue
         if elem.tag != f"{MAIN}row":
             continue
         r = elem.get("r")
@@ -108,23 +111,22 @@ def _rows(data: bytes, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple
                 text = number_text(v.text) if v is not None and v.text else ""
             if text != "":
                 cells[col] = (kind, text)
-        elem.clear()
+        if rows is not None:
+            rows.clear()
         yield row_no, cells
 
 
 def read_first_sheet(content: bytes) -> tuple[bool, Iterator[tuple[int, dict[int, tuple[str, str]]]]]:
     """(date1904, rows) of the first sheet; rows yield (sheet_row, {column: (kind, text)}).
 
-    The sheet is fully parsed once before rows are handed out, so a truncated or
-    corrupt file raises UnreadableWorkbook instead of yielding part of its rows.
+    The sheet is parsed once, before rows are handed out, so a truncated or corrupt file
+    and one with damaged cells raise UnreadableWorkbook instead of yielding part of the rows.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         path, date1904 = _first_sheet(z)
         shared = _shared_strings(z)
-        data = z.read(path)
-        for _ in ET.iterparse(io.BytesIO(data), events=("end",)):
-            pass
+        rows = list(_rows(z.read(path), shared))
     except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OSError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
-    return date1904, _rows(data, shared)
+    return date1904, iter(rows)

@@ -1,21 +1,21 @@
-"""Cheap estimates: HyperLogLog distinct counts and sampled frequent categories."""
+"""Cheap estimates: HyperLogLog distinct counts and sketched frequent categories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.metrics import unpivot_dimensions
+from ledgerflow.operators.metrics import DIMENSIONS
 from ledgerflow.operators.selection import active_cases
 
 # HyperLogLog++ relative standard deviation; 5% bounds hold at five sigma.
 DISTINCT_RSD = 0.01
 
-# Rows kept by the frequent-category sample; shares near the 1% cut are then known to
-# about 5e-5, far inside the 0.001 margin between the must-keep and must-drop bounds.
-SAMPLE_ROWS = 4_000_000
+# At most 125 values can reach a share of 0.008. A sketch that tracks this many values errs
+# by less than 0.0005 of the rows, inside the margin between what must and must not be listed.
+TOP_VALUES = 125
+TRACKED_VALUES = 10_000
 KEEP_SHARE = 0.009
-SAMPLE_SEED = 20240101
 
 
 def approx_involved_accounts(sel: DataFrame, picks: DataFrame) -> DataFrame:
@@ -34,20 +34,19 @@ def approx_involved_accounts(sel: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def approx_category_shares(ledger: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def approx_category_shares(ledger: DataFrame) -> DataFrame:
     """Frequent values (share about 1% or more) per dimension with estimated shares.
 
-    A Bernoulli sample of about sample_rows rows is aggregated; below that size the
-    whole ledger is used and the shares are exact.
+    One pass over all rows, with a frequent-items sketch per dimension.
     """
-    total = ledger.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    rows = ledger if fraction >= 1.0 else ledger.sample(fraction=fraction, seed=SAMPLE_SEED)
-    counts = unpivot_dimensions(rows, []).groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("_n")
+    tops = [
+        F.expr(f"approx_top_k({dimension}, {TOP_VALUES}, {TRACKED_VALUES})").alias(dimension)
+        for dimension in DIMENSIONS
+    ]
+    found = ledger.agg(F.count(F.lit(1)).alias("_total"), *tops)
+    listed = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("top")) for d in DIMENSIONS])
+    return (
+        found.select("_total", F.inline(listed)).select("_total", "dimension", F.inline("top"))
+        .select("dimension", F.col("item").alias("value"), (F.col("count") / F.col("_total")).alias("approx_share"))
+        .where(F.col("approx_share") >= KEEP_SHARE)
     )
-    totals = counts.groupBy("dimension").agg(F.sum("_n").alias("_total"))
-    shares = counts.join(totals, "dimension").select(
-        "dimension", "value", (F.col("_n") / F.col("_total")).cast("double").alias("approx_share")
-    )
-    return shares.where(F.col("approx_share") >= KEEP_SHARE)

@@ -35,7 +35,10 @@ def _text(c: str) -> Column:
 
 def cell_time(kind: Column, text: Column, date1904: Column) -> Column:
     epoch = F.when(date1904, F.lit(EPOCH_1904)).otherwise(F.lit(EPOCH_1900)).cast("timestamp_ntz")
-    seconds = F.round(text.try_cast("decimal(38,10)") * 86400, 0).cast("decimal(18,6)")
+    serial = text.try_cast("decimal(38,10)")
+    # Serials outside the years 1 to 9999 are no dates.
+    serial = F.when(serial.between(-693_000, 2_957_000), serial)
+    seconds = F.round(serial * 86400, 0).cast("decimal(18,6)")
     from_serial = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     parts = [F.regexp_extract(text, TIME_TEXT, i).cast("int") for i in range(1, 7)]
     from_text = F.when(text.rlike(TIME_TEXT), F.try_make_timestamp_ntz(*parts))

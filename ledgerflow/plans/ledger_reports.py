@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import labels
-from ledgerflow.operators import accounts, approx, candles, geo, legs, metrics, picklists, quality
+from ledgerflow.operators import accounts, approx, candles, geo, legs, metrics, monitoring, picklists, quality
 from ledgerflow.operators.legs import RECEIVER, SENDER
 from ledgerflow.sources.tables import read_ledger, read_table
 from ledgerflow.schema import to_ledger
@@ -114,3 +114,11 @@ def duplicate_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_category_shares(read_ledger(spark, tables_dir))
+
+
+def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.velocity_alerts(read_ledger(spark, tables_dir))
+
+
+def counterparty_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.counterparty_concentration(read_ledger(spark, tables_dir))

@@ -107,21 +107,13 @@ def test_approx_involved_accounts_within_bounds(spark):
         assert abs(r.approx_accounts - e) <= (1 if e < 20 else 0.05 * e)
 
 
-@pytest.mark.parametrize("sample_rows", [approx.SAMPLE_ROWS, 10_000])
-def test_approx_category_shares_bounds(spark, sample_rows):
-    # The smaller sample keeps two thirds of the rows; its bounds are checked at the
-    # looser error a sample of that size can promise (about five standard deviations).
+def test_approx_category_shares_bounds(spark):
     ledger = read_ledger(spark, tables("sf0.01"))
     exact = {(r.dimension, r.value): r.share for r in metrics.category_shares(ledger, []).collect()}
-    got = {(r.dimension, r.value): r.approx_share for r in approx.approx_category_shares(ledger, sample_rows).collect()}
-    tol = 0.002 if sample_rows >= ledger.count() else 0.02
-    for key, share in exact.items():
-        if share >= 0.01 + (0 if tol == 0.002 else tol):
-            assert key in got
-        if share < 0.008 - (0 if tol == 0.002 else tol):
-            assert key not in got
+    got = {(r.dimension, r.value): r.approx_share for r in approx.approx_category_shares(ledger).collect()}
+    assert {key for key, share in exact.items() if share >= 0.01} <= set(got)
     for key, est in got.items():
-        assert abs(est - exact[key]) <= tol
+        assert exact[key] >= 0.008 and abs(est - exact[key]) <= 0.002
 
 
 def _aggregate_lines(plan: str, first_key: str) -> list[str]:
