@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import Batches, batch_of, hashed_fold, map_batches, text_bytes
+from ledgerflow.session import broadcast_if_small, cut_lineage
 
 TEXTS_PER_LANGUAGE = 1_000
 TRAINING_FOLDS = 5
@@ -141,11 +142,12 @@ class PpmModels:
 def trained(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> PpmModels:
     """Models of every language with a labelled, non-null text among docs (lang, text, doc_id)."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    # One row per language; sent to the texts, so that only the sample is ever exchanged.
+    sizes = cut_lineage(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
     share = (F.lit(1_000_000.0) * texts_per_language / F.col("texts")).cast("long")
     chosen = (
         labelled.select("lang", "text", "doc_id")
-        .join(sizes.withColumnRenamed("lang", "l"), F.col("lang") == F.col("l"))
+        .join(broadcast_if_small(sizes.withColumnRenamed("lang", "l")), F.col("lang") == F.col("l"))
         .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     )
     # The distinct four-byte runs of the bounded sample.
