@@ -281,7 +281,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     long = docs.select(KEY, text_bytes().alias("text")).where(F.octet_length("text") >= length)
     anchors = cut_lineage(map_batches(long, find, "gram bigint, text_key bigint, anchor bigint"))
-    repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Cut off from its aggregate, so that Spark can split the join where one gram is very common.
+    repeated = cut_lineage(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
     places = cut_lineage(anchors.join(repeated, "gram", "left_semi").select("text_key", "anchor"))
     # The anchors of one text, at most one for each of its bytes.
     by_text = places.groupBy(F.col("text_key").alias(KEY)).agg(F.collect_set("anchor").alias(ANCHORS))
