@@ -8,6 +8,8 @@ are grouped by account with map-side partial aggregation, which keeps a hot acco
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,17 @@ def _zero_sum(c) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
 
 
-def ledger_legs(ledger: DataFrame) -> DataFrame:
+def ledger_legs(
+    ledger: DataFrame,
+    attributes: Sequence[str] = ("account", "name", "account_type"),
+    counterparty: Sequence[str] = ("branch",),
+) -> DataFrame:
     """Non-null-account legs with the columns per-account figures need."""
     return account_legs(
         ledger,
         carry=("row_ord", "amount"),
-        attributes=("account", "name", "account_type"),
-        counterparty=("branch",),
+        attributes=attributes,
+        counterparty=counterparty,
     ).where(F.col("account").isNotNull())
 
 

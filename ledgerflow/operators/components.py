@@ -4,7 +4,8 @@ The method follows Kiveris et al., "Connected Components in MapReduce and Beyond
 (SoCC 2014): each round links every node to the smallest label in its neighbourhood,
 and converges in a logarithmic number of rounds. Edges are kept as (hi, lo) pairs with
 hi > lo; at the fixed point every non-root node points straight at its component's
-smallest name. Each round's edges are checkpointed to keep the plan short.
+smallest name. Each round's edges are checkpointed to keep the plan short. So are the aggregates
+that rows are joined with: Spark then splits the rows of a hub over several tasks.
 """
 
 from __future__ import annotations
@@ -31,13 +32,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    low = both.groupBy("u").agg(F.min("v").alias("m"))
+    low = cut_lineage(both.groupBy("u").agg(F.min("v").alias("m")))
     linked = both.join(low, "u").where(F.col("v") > F.col("u"))
     return _canonical(linked.select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    low = cut_lineage(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     spokes = edges.join(low, "hi").select(F.col("lo").alias("u"), F.col("m").alias("v"))
     centre = low.select(F.col("hi").alias("u"), F.col("m").alias("v"))
     return _canonical(spokes.unionByName(centre))
@@ -74,5 +75,5 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labelled = nodes.join(stars.withColumnRenamed("hi", "name"), "name", "left").select(
         "name", F.coalesce("lo", "name").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = cut_lineage(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("name", "component", "size")

@@ -127,7 +127,7 @@ def export_records(nodes: DataFrame, edges: DataFrame, keys: Sequence[str] = ())
 
 def write_export(records: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     """Write export records as JSON lines, one folder per key value (such as case_id)."""
-    writer = records.write.mode("overwrite")
+    writer = records.write
     if keys:
         writer = writer.partitionBy(*keys)
     writer.json(path)

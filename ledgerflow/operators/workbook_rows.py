@@ -88,6 +88,14 @@ def ingested(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNull()).select(*LEDGER_OUT)
 
 
+def with_row_order(rows: DataFrame) -> DataFrame:
+    """Ingested rows with row_ord, by file_id and sheet row, so that they can serve as a ledger.
+
+    A sheet has at most 2^20 rows; file ids are expected in [0, 2^40).
+    """
+    return rows.withColumn("row_ord", F.shiftleft("file_id", 20) + F.col("sheet_row") - 1)
+
+
 def rejects(raw: DataFrame, typed: DataFrame) -> DataFrame:
     files = raw.where(F.col("status").isin(UNREADABLE, MISSING_HEADER)).select(
         "file_id", "file_name", F.lit(None).cast("int").alias("sheet_row"), F.col("status").alias("reason")

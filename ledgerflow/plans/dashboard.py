@@ -38,13 +38,13 @@ def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
         "map_layers": cases.map_layers(sel),
     }
     for name, df in views.items():
-        by_case(df).write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/{name}")
+        by_case(df).write.partitionBy("case_id").parquet(f"{out_dir}/{name}")
     graph.write_export(by_case(cases.graph_records(sel)), f"{out_dir}/graph_export", ["case_id"])
     figures = metrics.case_figures(sel, picks)
-    figures.write.mode("overwrite").parquet(f"{out_dir}/figures")
+    figures.write.parquet(f"{out_dir}/figures")
     return spark.read.parquet(f"{out_dir}/figures").select(*figures.columns)
 
 
-def case_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the dashboard job into a fresh folder below the shared checkpoint folder."""
-    return run_case_dashboard(spark, tables_dir, work_path(spark, "case_dashboard"))
+def case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard job into out_dir, or a fresh folder below the shared checkpoint folder."""
+    return run_case_dashboard(spark, tables_dir, out_dir or work_path(spark, "case_dashboard"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import components, graph, selection
+from ledgerflow.session import work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
 # Parameters of the shipped property-filter jobs.
@@ -22,15 +23,13 @@ def ledger_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return graph.name_nodes(ledger), graph.name_edges(ledger)
 
 
-def ledger_name_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_graph(spark, tables_dir)[1]
-
-
-def write_ledger_name_graph(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Write the node table (distinct non-null names) and the edge table as Parquet."""
+def ledger_name_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write distinct names to ``nodes`` and their pairs to ``edges`` in out_dir; returns the edges."""
     nodes, edges = ledger_graph(spark, tables_dir)
-    nodes.write.mode("overwrite").parquet(f"{out_path}/nodes")
-    edges.write.mode("overwrite").parquet(f"{out_path}/edges")
+    out = out_dir or work_path(spark, "ledger_name_graph")
+    nodes.write.parquet(f"{out}/nodes")
+    edges.write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
 
 
 def ledger_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:

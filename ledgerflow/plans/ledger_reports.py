@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import labels
 from ledgerflow.operators import accounts, approx, candles, geo, legs, metrics, monitoring, picklists, quality
 from ledgerflow.operators.legs import RECEIVER, SENDER
-from ledgerflow.sources.tables import read_ledger, read_table
-from ledgerflow.schema import to_ledger
+from ledgerflow.session import work_path
+from ledgerflow.sources.tables import read_ledger
 
 
-def ledger_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transfers table as the typed ledger; fails naming a missing or unreadable column."""
-    return read_ledger(spark, tables_dir)
+def ledger_load(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the transfers table as the typed ledger to out_path, a new folder, and read it back.
 
-
-def write_ledger(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Validate the transfers table, then write the typed ledger as Parquet at out_path.
-
-    Validation runs on the schema before any task starts, so a bad column writes nothing.
+    Fails naming a missing or unreadable column before any task starts, so nothing is written.
     """
-    ledger = to_ledger(read_table(spark, tables_dir, "transfers"))
-    ledger.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    ledger = read_ledger(spark, tables_dir)
+    path = out_path or work_path(spark, "ledger")
+    ledger.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 LEG_COLUMNS = [
@@ -38,17 +34,17 @@ def account_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts.account_totals(accounts.ledger_legs(read_ledger(spark, tables_dir))).select(
+    return accounts.account_totals(accounts.ledger_legs(read_ledger(spark, tables_dir), attributes=["account"], counterparty=[])).select(
         "account", "total_sent", "total_received", "count_sent", "count_received"
     )
 
 
 def branch_totals_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts.branch_totals(accounts.ledger_legs(read_ledger(spark, tables_dir)), SENDER)
+    return accounts.branch_totals(accounts.ledger_legs(read_ledger(spark, tables_dir), attributes=["account"]), SENDER)
 
 
 def branch_totals_received(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts.branch_totals(accounts.ledger_legs(read_ledger(spark, tables_dir)), RECEIVER)
+    return accounts.branch_totals(accounts.ledger_legs(read_ledger(spark, tables_dir), attributes=["account"]), RECEIVER)
 
 
 def ledger_account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import workbook_rows as wr
-from ledgerflow.session import cut_lineage
+from ledgerflow.session import cut_lineage, work_path
 from ledgerflow.sources.tables import read_workbooks
 
 
@@ -20,8 +20,16 @@ def _parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     return workbooks, raw, wr.typed_rows(raw)
 
 
-def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wr.ingested(_parsed(spark, tables_dir)[2])
+def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed rows to ``ledger`` and rejects to ``quarantine`` in out_dir; returns the ledger.
+
+    out_dir is new to each run, so a run after a stop never adds a row twice.
+    """
+    _, raw, typed = _parsed(spark, tables_dir)
+    out = out_dir or work_path(spark, "workbook_ingest")
+    wr.rejects(raw, typed).write.parquet(f"{out}/quarantine")
+    wr.ingested(typed).write.parquet(f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
 
 
 def workbook_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,16 +43,3 @@ def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wr.parsed_times(_parsed(spark, tables_dir)[2])
-
-
-def run_workbook_ingest(spark: SparkSession, tables_dir: str, ledger_path: str, quarantine_path: str) -> None:
-    """Parse the newest version of every workbook once, then write ledger and quarantine.
-
-    Both tables are overwritten whole, so rerunning after a stop never adds a row twice,
-    and superseded versions never reach either table.
-    """
-    workbooks = read_workbooks(spark, tables_dir)
-    raw = cut_lineage(wr.latest_raw(workbooks))
-    typed = wr.typed_rows(raw)
-    wr.ingested(typed).write.mode("overwrite").parquet(ledger_path)
-    wr.rejects(raw, typed).write.mode("overwrite").parquet(quarantine_path)

@@ -3,12 +3,14 @@
 Each job reads arriving Parquet files with the file source, whose checkpoint records
 which files every batch read. Account totals and daily candles are streaming
 aggregations whose running state lives in Spark's state store; the case figures and
-the workbook ledger merge each micro-batch with joins. Every sink writes one version of
-its table per batch id (see ``versioned``), so replayed batches never double a row.
+the workbook ledger merge each micro-batch with what earlier ones left. Every sink writes
+only what a batch changes (see ``versioned``), and replayed batches never double a row.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from ledgerflow.schema import to_ledger
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.workbooks import raw_sheet_rows
 from ledgerflow.streaming.sources import TRANSFER_SCHEMA, WORKBOOK_SCHEMA, parquet_stream
-from ledgerflow.streaming.versioned import VersionedTable
+from ledgerflow.streaming.versioned import BatchTable
 
 TOTAL = "decimal(28,2)"
 
@@ -45,15 +47,9 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def upsert(table: VersionedTable, keys: list[str]):
-    """A foreachBatch sink that replaces the rows of updated keys in a versioned table."""
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.select(*table.schema.fieldNames())
-        kept = table.before(batch_id).join(rows.select(*keys), keys, "left_anti")
-        table.write(kept.unionByName(rows), batch_id)
-
-    return handle
+def upsert(table: BatchTable):
+    """A foreachBatch sink that writes a batch's updated rows to a table with keys."""
+    return lambda updated, batch_id: table.write(updated, batch_id)
 
 
 def _run_update(aggregated: DataFrame, handler, checkpoint: str) -> None:
@@ -76,10 +72,10 @@ def stream_account_totals(spark: SparkSession, source: str, state_dir: str, file
     state store; each batch emits only the accounts it changed, which the sink merges
     into the totals table by account.
     """
-    table = VersionedTable(spark, f"{state_dir}/account_totals", TOTALS_SCHEMA)
+    table = BatchTable(spark, f"{state_dir}/account_totals", TOTALS_SCHEMA, ["account"])
     stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
     totals = accounts.account_totals(accounts.ledger_legs(to_ledger(stream)))
-    _run_update(totals, upsert(table, ["account"]), f"{state_dir}/checkpoint")
+    _run_update(totals, upsert(table), f"{state_dir}/checkpoint")
     return table.latest()
 
 
@@ -100,46 +96,27 @@ def stream_kpi_totals(
 ) -> DataFrame:
     """Keep every case's count, amount and distinct involved accounts current.
 
-    Two streaming queries read the same files. One aggregates count and amount per case
-    in the state store and upserts the changed cases. The other drops (case, account)
-    pairs already seen, using the state store, and writes each batch's new pairs to a
-    folder of their own, so the work per batch follows the batch; a replayed batch
-    overwrites its own folder.
+    Each batch selects its transfers once. Their sums are added to those of the cases that
+    they touch, and their (case, account) pairs join the pairs seen before. The figures are
+    written to a new folder below ``figures`` and read back, so both come from the same files.
     """
-    counts = VersionedTable(spark, f"{state_dir}/case_counts", CASE_COUNTS_SCHEMA)
-    pairs_root = f"{state_dir}/case_accounts"
-
-    def selected() -> DataFrame:
-        stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
-        return selection.select_transactions(to_ledger(stream), picks)
-
-    per_case = selected().groupBy("case_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("txn_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("total_amount"),
-    )
-    _run_update(per_case, upsert(counts, ["case_id"]), f"{state_dir}/checkpoint_counts")
-
-    def write_new_pairs(new_pairs: DataFrame, batch_id: int) -> None:
-        new_pairs.write.mode("overwrite").parquet(f"{pairs_root}/batch_id={batch_id}")
+    counts = BatchTable(spark, f"{state_dir}/case_counts", CASE_COUNTS_SCHEMA, ["case_id"])
+    pairs = BatchTable(spark, f"{state_dir}/case_accounts", CASE_ACCOUNTS_SCHEMA, ["case_id", "account"])
+    columns = ["amount", "sender_account", "receiver_account"]
 
-    pairs = selection.involved_accounts(selected())
-    query = (
-        pairs.writeStream.outputMode("append")
-        .foreachBatch(write_new_pairs)
-        .option("checkpointLocation", f"{state_dir}/checkpoint_accounts")
-        .start()
-    )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        selected = cut_lineage(selection.select_transactions(to_ledger(batch), picks, columns=columns))
+        added = selected.groupBy("case_id").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+        before = counts.before(batch_id).join(added.select("case_id"), "case_id", "left_semi")
+        sums = before.unionByName(added).groupBy("case_id").agg(
+            F.sum("txn_count").alias("txn_count"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast(TOTAL).alias("total_amount")
+        )
+        pairs.write(selection.involved_accounts(selected), batch_id)
+        counts.write(sums, batch_id)
 
-    try:
-        seen = spark.read.schema(CASE_ACCOUNTS_SCHEMA).parquet(pairs_root)
-    except Exception:
-        seen = spark.createDataFrame([], CASE_ACCOUNTS_SCHEMA)
-    accounts_per_case = seen.groupBy("case_id").agg(F.count(F.lit(1)).alias("involved_accounts"))
-    return (
+    _run(parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
+    accounts_per_case = pairs.latest().groupBy("case_id").agg(F.count(F.lit(1)).alias("involved_accounts"))
+    figures = (
         selection.active_cases(picks)
         .join(counts.latest(), "case_id", "left")
         .join(accounts_per_case, "case_id", "left")
@@ -150,6 +127,9 @@ def stream_kpi_totals(
             F.coalesce("involved_accounts", F.lit(0)).cast("bigint").alias("involved_accounts"),
         )
     )
+    path = f"{state_dir}/figures/{uuid.uuid4().hex[:12]}"
+    figures.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Daily candles in arrival order.
@@ -174,11 +154,11 @@ def stream_daily_candles(spark: SparkSession, source: str, state_dir: str, files
     row of any lateness still reaches its day; the state grows with the number of
     candles, not with rows. Each batch upserts the candles it changed.
     """
-    table = VersionedTable(spark, f"{state_dir}/daily_candles", CANDLE_SCHEMA)
+    table = BatchTable(spark, f"{state_dir}/daily_candles", CANDLE_SCHEMA, candles.CANDLE_KEYS)
     stream = parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch)
     rows = candles.candle_inputs(to_ledger(stream), carry=["row_ord"])
     agg = rows.groupBy(*candles.CANDLE_KEYS).agg(*candles.candle_aggregates(F.col("row_ord")))
-    _run_update(candles.finish_candles(agg, candles.CANDLE_KEYS), upsert(table, candles.CANDLE_KEYS), f"{state_dir}/checkpoint")
+    _run_update(candles.finish_candles(agg, candles.CANDLE_KEYS), upsert(table), f"{state_dir}/checkpoint")
     return table.latest()
 
 
@@ -211,47 +191,33 @@ def _latest_ids(versions: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def stream_workbook_upsert(
     spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Keep the workbook ledger and quarantine current as file versions arrive.
 
-    Per batch, the newest version of each file name is recomputed over every version
-    seen (a small table, one row per upload). Only versions that became newest are
-    parsed; their rows and rejects are written to partitions of their own file_id, with
-    dynamic overwrite so a replayed batch rewrites the same partitions. The ledger is the
-    stored rows of each name's newest version, so a newer version replaces all rows of
-    the older one, and an older version arriving late changes nothing. Returns
+    Per batch, the newest version of each file name is found over every version seen (a
+    small table, one row per upload). Only versions that became newest are parsed. The
+    ledger is the stored rows of each name's newest version, so a newer version replaces all
+    rows of the older one, and an older version arriving late changes nothing. Returns
     (ledger, quarantine).
     """
-    versions = VersionedTable(spark, f"{state_dir}/versions", VERSIONS_SCHEMA)
-    rows_path, rejects_path = f"{state_dir}/rows", f"{state_dir}/rejects"
+    versions = BatchTable(spark, f"{state_dir}/versions", VERSIONS_SCHEMA)
+    rows = BatchTable(spark, f"{state_dir}/rows", INGEST_SCHEMA)
+    rejected = BatchTable(spark, f"{state_dir}/rejects", QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = versions.before(batch_id)
-        seen = before.unionByName(batch.select(*VERSIONS_SCHEMA.fieldNames())).distinct()
-        changed = _latest_ids(seen).join(_latest_ids(before), ["file_name", "file_id"], "left_anti")
-        fresh = batch.join(changed.select("file_id"), "file_id", "left_semi")
-        raw = cut_lineage(raw_sheet_rows(fresh))
+        arrived = batch.select(*VERSIONS_SCHEMA.fieldNames())
+        changed = _latest_ids(before.unionByName(arrived)).join(_latest_ids(before), ["file_name", "file_id"], "left_anti")
+        raw = cut_lineage(raw_sheet_rows(batch.join(changed.select("file_id"), "file_id", "left_semi")))
         typed = wr.typed_rows(raw)
-        for df, path in ((wr.ingested(typed), rows_path), (wr.rejects(raw, typed), rejects_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id")
-                .parquet(path)
-            )
-        versions.write(seen, batch_id)
+        rows.write(wr.ingested(typed), batch_id)
+        rejected.write(wr.rejects(raw, typed), batch_id)
+        versions.write(arrived, batch_id)
 
     _run(parquet_stream(spark, source, WORKBOOK_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
     newest = _latest_ids(versions.latest()).select("file_id")
-    ledger = _read_or_empty(spark, rows_path, INGEST_SCHEMA).join(newest, "file_id", "left_semi")
-    quarantine = _read_or_empty(spark, rejects_path, QUARANTINE_SCHEMA).join(newest, "file_id", "left_semi")
-    return ledger.select(*INGEST_SCHEMA.fieldNames()), quarantine.select(*QUARANTINE_SCHEMA.fieldNames())
+    return rows.latest().join(newest, "file_id", "left_semi").select(*INGEST_SCHEMA.fieldNames()), rejected.latest().join(
+        newest, "file_id", "left_semi"
+    ).select(*QUARANTINE_SCHEMA.fieldNames())

@@ -1,43 +1,70 @@
-"""Tables rewritten once per micro-batch, one version per batch id.
+"""Tables that streaming batches add to, each batch exactly once.
 
-A ``foreachBatch`` sink derives version N from version N-1 and batch N. Spark replays
-a batch that was not committed with the same id and the same input files, so a replay
-rewrites version N from the same inputs: a restart at any point neither loses nor
-doubles a row. A small head record names the newest complete version for readers.
+Every attempt at a batch writes a folder of its own and then adds a small commit record that
+names it. Readers follow the records, one folder per batch id, so a replayed batch never doubles
+a row, and nothing that a reader may be using is ever deleted or replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A table with keys is written whole once in so many batches, and by changed rows in between.
+WHOLE_EVERY = 20
+COMMIT = "batch_id long, folder string, whole boolean"
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/versions/v={batch_id}"
+class BatchTable:
+    """With keys, the newest row of each key (nulls are equal); without, all rows of all batches."""
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The table as of the end of batch_id - 1 (empty before the first batch)."""
-        if batch_id == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(batch_id - 1))
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()):
+        self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
+
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT).json(f"{self.root}/commits")
+        except AnalysisException as error:
+            # No batch has been committed yet; any other fault is the caller's to see.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMIT)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.fieldNames() if name not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("_batch", *values), "_batch").alias("_row"))
+        return newest.select(*self.keys, "_row._batch", *[f"_row.{name}" for name in values])
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(batch_id))
-        head = self.spark.createDataFrame([(batch_id,)], "batch_id long")
-        head.coalesce(1).write.mode("overwrite").json(f"{self.root}/head")
+    def _rows(self, commits: DataFrame) -> DataFrame:
+        """The table's rows with _batch, the batch that wrote them."""
+        stored = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+        start = commits.where("whole").agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+        # One short record per batch since the table was last written whole.
+        folders = commits.where(F.col("batch_id") >= start).groupBy("batch_id").agg(F.max("folder").alias("folder")).collect()
+        if not folders:
+            return self.spark.createDataFrame([], stored)
+        rows = self.spark.read.schema(stored).parquet(*[f"{self.root}/{row['folder']}" for row in folders])
+        return self._newest(rows) if self.keys else rows
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as of the end of the batch before batch_id."""
+        return self._rows(self._commits().where(F.col("batch_id") < batch_id)).drop("_batch")
 
     def latest(self) -> DataFrame:
-        """The newest complete version; empty if no batch has run."""
-        try:
-            head = self.spark.read.schema("batch_id long").json(f"{self.root}/head").first()
-        except Exception:
-            head = None
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(head["batch_id"]))
+        """The table as of the last committed batch; empty if there is none."""
+        return self._rows(self._commits()).drop("_batch")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a batch: new rows, or with keys the rows of new and changed keys."""
+        rows = rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
+        whole = bool(self.keys) and batch_id > 0 and batch_id % WHOLE_EVERY == 0
+        if whole:
+            rows = self._newest(self._rows(self._commits().where(F.col("batch_id") < batch_id)).unionByName(rows))
+        folder = f"batches/{batch_id}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self.spark.createDataFrame([(batch_id, folder, whole)], COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")

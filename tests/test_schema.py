@@ -28,7 +28,7 @@ def test_missing_column_is_named(spark, scratch):
     folder = _copy(spark, scratch, src)
     out_path = os.path.join(scratch, "ledger")
     with pytest.raises(LedgerSchemaError, match="'purpose'"):
-        ledger_reports.write_ledger(spark, folder, out_path)
+        ledger_reports.ledger_load(spark, folder, out_path)
     assert not os.path.exists(out_path)
 
 
@@ -40,7 +40,7 @@ def test_unreadable_type_is_named(spark):
         to_ledger(src.withColumn("ts", F.col("ts").cast("string")))
 
 
-def test_write_ledger(spark, scratch):
+def test_ledger_load(spark, scratch):
     out_path = os.path.join(scratch, "ledger")
-    written = ledger_reports.write_ledger(spark, tables("sf0.001"), out_path)
+    written = ledger_reports.ledger_load(spark, tables("sf0.001"), out_path)
     assert written.count() == spark.read.parquet(os.path.join(tables("sf0.001"), "transfers.parquet")).count()
