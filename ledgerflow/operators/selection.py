@@ -149,6 +149,28 @@ def involved_accounts(sel: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def case_overlap(sel: DataFrame) -> DataFrame:
+    """Pairs of cases that share selected rows or accounts, with how many of each.
+
+    Items (rows, accounts) are first counted by the set of cases that they belong to, so a
+    pair of cases is formed once for each such set, not once for each shared item.
+    """
+
+    def shared(items: DataFrame, item: str, name: str) -> DataFrame:
+        sets = items.groupBy(item).agg(F.sort_array(F.collect_set("case_id")).alias("cases"))
+        sets = sets.where(F.size("cases") > 1).groupBy("cases").agg(F.count(F.lit(1)).alias("n"))
+        later = F.explode(F.filter("cases", lambda case: case > F.col("case_a")))
+        pairs = sets.select("n", "cases", F.explode("cases").alias("case_a")).select("n", "case_a", later.alias("case_b"))
+        return pairs.groupBy("case_a", "case_b").agg(F.sum("n").alias(name))
+
+    accounts = involved_accounts(sel).where(F.col("account").isNotNull())
+    return (
+        shared(sel, "row_ord", "shared_transfers")
+        .join(shared(accounts, "account", "shared_accounts"), ["case_a", "case_b"], "full")
+        .na.fill(0, ["shared_transfers", "shared_accounts"])
+    )
+
+
 def unmatched_picks(ledger: DataFrame, picks: DataFrame) -> DataFrame:
     """Picks that can select nothing: null values, or values absent from their columns.
 

@@ -417,3 +417,16 @@ LEDGER_ACCOUNT_SUMMARY = (
        sent_by_branch, received_by_branch
 FROM summary"""
 )
+
+CASE_OVERLAP = f"""
+WITH items AS (
+  SELECT case_id, 'row' AS kind, CAST(row_ord AS VARCHAR) AS item FROM ({SELECT_TRANSACTIONS_DISTINCT})
+  UNION
+  SELECT case_id, 'account', account FROM ({INVOLVED_ACCOUNTS}) WHERE account IS NOT NULL
+)
+SELECT a.case_id AS case_a, b.case_id AS case_b,
+  count(*) FILTER (a.kind = 'row') AS shared_transfers,
+  count(*) FILTER (a.kind = 'account') AS shared_accounts
+FROM items a JOIN items b ON a.kind = b.kind AND a.item = b.item AND a.case_id < b.case_id
+GROUP BY ALL
+"""

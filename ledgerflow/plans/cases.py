@@ -58,6 +58,13 @@ def select_transactions_distinct(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def case_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases whose selections share transfers or accounts, to merge investigations."""
+    ledger, picks = _inputs(spark, tables_dir)
+    columns = ["row_ord", "sender_account", "receiver_account"]
+    return selection.case_overlap(cut_lineage(selection.select_transactions_distinct(ledger, picks, columns=columns)))
+
+
 def filter_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.filter_by_kind(*_inputs(spark, tables_dir), "name")
 

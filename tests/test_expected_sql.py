@@ -16,6 +16,7 @@ JOBS = [
     ("filter_by_phone", cases.filter_by_phone, case_sql.FILTER_BY_PHONE),
     ("filter_by_account", cases.filter_by_account, case_sql.FILTER_BY_ACCOUNT),
     ("involved_accounts", cases.involved_accounts, case_sql.INVOLVED_ACCOUNTS),
+    ("case_overlap", cases.case_overlap, case_sql.CASE_OVERLAP),
     ("unmatched_picks", cases.unmatched_picks, case_sql.UNMATCHED_PICKS),
     ("account_legs", ledger_reports.account_legs, ledger_sql.ACCOUNT_LEGS),
     ("account_profile", cases.account_profile, case_sql.ACCOUNT_PROFILE),
@@ -82,6 +83,7 @@ JOBS = [
 # The dirty copy of the tables (nulls, repeated rows and keys) is checked for the jobs
 # most sensitive to them; the smallest clean set is checked for all.
 ODD_JOBS = {
+    "case_overlap",
     "select_transactions", "involved_accounts", "account_summary", "ledger_account_summary",
     "category_distribution", "candles_all", "candles_by_time", "timeline_titles", "flow_links",
     "geo_map_layers", "graph_neighbourhood", "ledger_quality_report", "duplicate_transfers",
