@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.geometry import branch_is_valid
 from ledgerflow.schema import SOURCE_COLUMNS
+from ledgerflow.session import broadcast_if_small, cut_lineage
 
 NULL_CHECKS = [
     ("null_ts", "ts"),
@@ -20,8 +21,17 @@ NULL_CHECKS = [
 
 
 def copy_groups(ledger: DataFrame) -> DataFrame:
-    """Rows grouped by all 17 source columns (nulls equal): first, last row and size."""
-    return ledger.groupBy(*SOURCE_COLUMNS).agg(
+    """Groups of rows equal in all 17 source columns (nulls equal): first, last row and size.
+
+    Only rows whose hash occurs twice are compared in full, so mostly hashes are exchanged. A
+    few groups may hold a single row: one whose hash equals another's by chance.
+    """
+    row_hash = F.xxhash64(*SOURCE_COLUMNS)
+    repeated = cut_lineage(
+        ledger.groupBy(row_hash.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    )
+    rows = ledger.join(broadcast_if_small(repeated), row_hash == F.col("hash"), "left_semi")
+    return rows.groupBy(*SOURCE_COLUMNS).agg(
         F.min("row_ord").alias("first_row_ord"),
         F.max("row_ord").alias("last_row_ord"),
         F.count(F.lit(1)).alias("copies"),

@@ -15,13 +15,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Lineage cuts and job outputs without an explicit location live below it, so
-    they survive the loss of any executor. When the session names no folder, one inside
-    the SQL warehouse is used.
+    they survive the loss of any executor. In local mode a session may name no folder; one
+    inside the SQL warehouse is used then. On a cluster that is an error, as the warehouse
+    may lie on a single machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset: fall back to a folder inside the session's warehouse, which a cluster
-        # keeps on shared storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_ledgerflow_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:

@@ -9,15 +9,6 @@ sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table sets."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.operators import metrics, selection
 from ledgerflow.plans import dashboard
 from ledgerflow.sources.tables import read_ledger, read_picks

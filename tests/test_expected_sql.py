@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.plans import case_sql, cases, dashboard, graph_sql, graphs, ledger_reports, ledger_sql, stream_jobs
 from sql_check import diff, duck
 

@@ -94,7 +94,7 @@ def test_components_random_graph_with_loops_and_isolated_nodes(spark):
 
 
 def test_ledger_components_match_union_find(spark):
-    from conftest import tables
+    from table_sets import tables
     from ledgerflow.plans import graphs
 
     got = {r.name: (r.component, r.size) for r in graphs.name_graph_components(spark, tables("sf0.001")).collect()}

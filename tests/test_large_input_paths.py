@@ -3,7 +3,7 @@ adaptive skew splitting forced on every join."""
 
 import pytest
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow import session
 from ledgerflow.plans import case_sql, cases, graph_sql, graphs
 from sql_check import diff, duck

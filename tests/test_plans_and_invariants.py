@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.operators import accounts, approx, metrics, selection
 from ledgerflow.plans import cases, graphs, ledger_reports
 from ledgerflow.sources.tables import read_ledger, read_picks

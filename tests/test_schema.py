@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.plans import ledger_reports
 from ledgerflow.schema import LEDGER_COLUMNS, LedgerSchemaError, to_ledger
 

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.operators import accounts, candles, metrics, selection
 from ledgerflow.schema import to_ledger
 from ledgerflow.streaming import jobs

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from ledgerflow.operators import accounts, components, selection
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.plans import graphs, stream_jobs, workbook_jobs
