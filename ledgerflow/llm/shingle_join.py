@@ -39,27 +39,49 @@ BLOCK_SETS = 4_096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.int64)
-_LOWER[65:91] += 32
+_LETTER = mix64(np.arange(1, 257))
+_LETTER[65:91] = _LETTER[97:123]
+_BASE = 0x9E3779B97F4A7C15
+_power_tables: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of base modulo 2**64, from a table that grows as longer texts come."""
+    if len(_power_tables.get(base, ())) < n:
+        table = np.full(max(1 << 16, 2 * n), base, np.uint64)
+        table[0] = 1
+        _power_tables[base] = np.multiply.accumulate(table)
+    return _power_tables[base][:n]
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted distinct values, by a sort, which is several times faster here than np.unique."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
 
 
 def shingles(text: bytes) -> np.ndarray:
     """Sorted 64-bit hashes of the text's distinct shingles; shorter texts have one in all."""
     data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False)) if len(data) else data
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(_SPACE[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     if not len(edges):
         return np.zeros(0, np.uint64)
-    start, length = edges[::2], edges[1::2] - edges[::2]
-    letters = _LOWER[data[~_SPACE[data]]]
-    first = np.cumsum(length) - length
-    place = np.arange(len(letters)) - np.repeat(first, length)
-    words = mix64(np.add.reduceat(mix64((place << 8 | letters) + 1), first) + length.astype(np.uint64))
-    size = min(SHINGLE_WORDS, len(start))
-    n = len(start) - size + 1
-    hashes = words[:n]
+    start, end = edges[::2], edges[1::2]
+    # A word's hash is a polynomial in its letters: a difference of running sums, shifted to power 0.
+    letters = _LETTER.take(data, mode="wrap")
+    letters *= _powers(_BASE, len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(letters, out=sums[1:])
+    words = mix64((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(data))[start])
+    size = min(SHINGLE_WORDS, len(words))
+    n = len(words) - size + 1
+    hashes = words[:n].copy()
     for i in range(1, size):
-        hashes = mix64(hashes * np.uint64(3) + words[i : n + i])
-    return np.unique(hashes)
+        hashes *= np.uint64(_BASE)
+        hashes += words[i : n + i]
+    return distinct(mix64(hashes))
 
 
 def similar(shared: int, a: int, b: int) -> bool:
@@ -239,9 +261,22 @@ def _lists(table: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(name[chosen], length[chosen]), "set_id": sets[places]})
 
 
-def _pairs(sets: list[int], links: list[tuple[int, int]]) -> pa.Table:
+def _stars(sets: list[int], links: list[tuple[int, int]]) -> pa.Table:
+    """Pairs of each linked set and the smallest id it is connected to.
+
+    They connect the same sets as the links, in one step, so that few rounds are left to join
+    what several tasks found.
+    """
+    forest = Forest(len(sets))
+    for a, b in links:
+        forest.link(a, b)
+    roots = {i: forest.root(i) for link in links for i in link}
+    smallest: dict[int, int] = {}
+    for i, root in roots.items():
+        smallest[root] = min(sets[i], smallest.get(root, sets[i]))
+    pairs = [(smallest[root], sets[i]) for i, root in roots.items() if sets[i] != smallest[root]]
     return pa.table({
-        "name_a": pa.array([sets[a] for a, _ in links], pa.int64()), "name_b": pa.array([sets[b] for _, b in links], pa.int64())
+        "name_a": pa.array([a for a, _ in pairs], pa.int64()), "name_b": pa.array([b for _, b in pairs], pa.int64())
     })
 
 
@@ -254,7 +289,7 @@ def _candidates(table: pa.Table) -> pa.Table:
             sizes.append(size)
             bitmaps.append(int.from_bytes(bitmap, "little"))
         lists.setdefault(name, []).append(place[set_id])
-    return _pairs(list(place), linked(lists.values(), sizes, bitmaps))
+    return _stars(list(place), linked(lists.values(), sizes, bitmaps))
 
 
 def _leading(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -288,14 +323,14 @@ def _confirmed(table: pa.Table) -> pa.Table:
         different.add((a, b))
         return False
 
-    return _pairs(table["set_id"].to_pylist(), linked(sorted(lists), sizes, [signature(h) for h in hashes], confirm))
+    return _stars(table["set_id"].to_pylist(), linked(sorted(lists), sizes, [signature(h) for h in hashes], confirm))
 
 
 PAIR = "name_a bigint, name_b bigint"
 
 
 def _linked_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (name_a, name_b) that connect all classes (set_id, first_doc, ...) that belong together."""
+    """Pairs (name_a, name_b) that connect all classes (set_id, first_doc, ...) that belong together."""
     leading = classes.select("set_id", F.explode("leading").alias("shingle"))
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     lists = (
