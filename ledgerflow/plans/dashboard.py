@@ -15,6 +15,10 @@ from ledgerflow.session import cut_lineage, work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
 
+# What the views read; phones, account types and transfer ids stay in the ledger.
+VIEW_COLUMNS = sorted({*cases.GEO_COLUMNS, *cases.CANDLE_COLUMNS, *metrics.DIMENSIONS})
+
+
 def by_case(df: DataFrame) -> DataFrame:
     """Group rows by case before a per-case write, with the rebalance hint.
 
@@ -27,7 +31,7 @@ def by_case(df: DataFrame) -> DataFrame:
 
 def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     ledger, picks = read_ledger(spark, tables_dir), read_picks(spark, tables_dir)
-    sel = cut_lineage(selection.select_transactions(ledger, picks))
+    sel = cut_lineage(selection.select_transactions(ledger, picks, columns=VIEW_COLUMNS))
     nodes = flows.flow_nodes(sel)
     views = {
         "category_shares": metrics.category_shares(sel, ["case_id"]),
