@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.llm import decontamination, mixing, quality_rules, repeated_passages, shingle_join
 from ledgerflow.session import work_path
 
+# A passage of just over 50 words of prose is longer than this.
+PASSAGE_BYTES = 250
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -24,8 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once from the texts."""
-    return repeated_passages.trimmed_documents(docs)
+    """Cut passages of over 50 words that occur more than once from the texts."""
+    return repeated_passages.trimmed_documents(docs, PASSAGE_BYTES)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

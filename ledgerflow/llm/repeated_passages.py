@@ -327,12 +327,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def trimmed_documents(docs: DataFrame) -> DataFrame:
-    """docs with repeated passages cut from their texts; characters cut in half go too."""
+def trimmed_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """docs with repeated strings of length bytes cut from their texts; characters cut in half go too."""
     whole = F.pandas_udf(lambda kept: kept.map(lambda text: bytes(text).decode("utf-8", "ignore")), "string")
     kept = whole(F.col("cut.kept"))
     text = F.when(F.col("document.text").isNull() | (F.col("cut.spans") == 0), F.col("document.text")).otherwise(kept)
-    return without_repeats(docs).select(
+    return without_repeats(docs, length).select(
         *[text.alias("text") if name == "text" else F.col(f"document.`{name}`") for name in docs.columns]
     )
 

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_texts import sentence, texts
 from ledgerflow.llm import (
     class_ngrams,
@@ -72,6 +73,15 @@ def test_repeated_passages_match_all_windows(docs, no_docs):
     assert repeated_passages.trimmed_documents(no_docs).count() == 0
 
 
+def test_pipeline_cuts_passages_of_just_over_fifty_words(spark):
+    rng = random.Random(6)
+    passage = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(52))
+    rows = [(i, f"{sentence(rng, 80)} {passage} {sentence(rng, 80)}") for i in range(2)]
+    cut = corpus_pipeline.repeated_text(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert len(cut) == 2 and not any(passage[10:-10] in r.text for r in cut)
+    assert all(len(r.text) <= len(rows[r.doc_id][1]) - len(passage) for r in cut)
+
+
 def test_loser_tree_merges_and_knows_prefixes():
     rng = random.Random(5)
     runs = []
