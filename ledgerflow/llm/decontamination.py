@@ -78,9 +78,11 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of docs that contain no item; rows without an id are kept."""
-    leaked = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The rows of docs that contain no item. Rows are told apart by their texts, whatever their ids."""
+    key = F.xxhash64("text")
+    found = contained_items(docs.select(key.alias("doc_id"), "text"), items)
+    leaked = broadcast_if_small(cut_lineage(found.select(F.col("doc_id").alias("leaked")).distinct()))
+    return docs.join(leaked, key == F.col("leaked"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

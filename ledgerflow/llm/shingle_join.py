@@ -36,6 +36,8 @@ FREQUENT_IN_TASK = 3
 FREQUENT_SHINGLES = 500_000
 # Sets of one group that a task holds; larger groups are joined block by block.
 BLOCK_SETS = 4_096
+# Column added to the documents on their way.
+_KEY = "_row_key"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -385,9 +387,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of docs without those that link to a smaller id; rows without an id are kept."""
-    copies = similar_documents(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of similar documents: one of the smallest id, or of none if no row has an id.
+
+    Rows are told apart by a hash of id and text, so rows without an id and repeated rows
+    count as members of their group like all others. Rows without a word are all kept.
+    """
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("key"), "doc_id", "text")
+    found = similar_documents(keyed.select(F.col("key").alias("doc_id"), "text")).where("n_shingles > 0")
+    members = found.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count(F.lit(1)).alias("rows"))
+    ids = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    members = cut_lineage(members.join(ids, "key"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    first = members.groupBy("component_id").agg(smallest.alias("first")).select(F.col("first.key").alias("key"), F.lit(True).alias("first"))
+    others = cut_lineage(members.join(first, "key", "left").where("first is null or rows > 1").select("key", "first"))
+    repeated = broadcast_if_small(others.where("first").select("key"))
+    once = docs.withColumn(_KEY, key).join(repeated, F.col(_KEY) == F.col("key"), "left_semi").dropDuplicates([_KEY])
+    return docs.join(broadcast_if_small(others), key == F.col("key"), "left_anti").unionByName(once.drop(_KEY))
 
 
 def document_links(spark: SparkSession, sf_dir: str) -> DataFrame:

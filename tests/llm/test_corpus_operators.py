@@ -82,6 +82,23 @@ def test_pipeline_cuts_passages_of_just_over_fifty_words(spark):
     assert all(len(r.text) <= len(rows[r.doc_id][1]) - len(passage) for r in cut)
 
 
+def test_filters_treat_rows_without_id_and_repeated_rows_alike(spark):
+    rng = random.Random(7)
+    texts = [sentence(rng, 120) for _ in range(4)]
+    near = texts[0].rsplit(" ", 1)[0] + " changed"
+    rows = [(1, texts[0]), (1, texts[0]), (2, near), (None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2])]
+    rows += [(4, texts[3]), (4, texts[2]), (None, "too short"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = Counter((r.doc_id, r.text) for r in shingle_join.one_of_each(docs).collect())
+    assert kept == Counter([(1, texts[0]), (None, texts[1]), (3, texts[2]), (4, texts[3]), (None, "too short"), (5, None)])
+    items = spark.createDataFrame([(1, " ".join(texts[1].split()[20:60]))], "item_id bigint, text string")
+    clean = Counter((r.doc_id, r.text) for r in decontamination.clean_documents(docs, items).collect())
+    assert clean == Counter(row for row in rows if row[1] != texts[1])
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    good = Counter((r.doc_id, r.text) for r in quality_rules.good_documents(docs, labels).collect())
+    assert good == Counter(row for row in rows if row[1] not in (None, "too short"))
+
+
 def test_loser_tree_merges_and_knows_prefixes():
     rng = random.Random(5)
     runs = []
