@@ -66,15 +66,15 @@ class NoticeSearch:
         self.notices = []
         for notice, label in notices.items():
             errors = int(len(notice) * error_share)
-            pattern = regex.compile(
-                b"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (regex.escape(notice.encode(), special_only=True), errors)
-            )
-            self.notices.append((label, len(notice), errors, seeds(notice, errors), pattern))
+            pattern = b"(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (regex.escape(notice.encode(), special_only=True), errors)
+            # The first finds the next match, the second the one of fewest edits within a span.
+            patterns = regex.compile(b"(?e)" + pattern), regex.compile(b"(?b)" + pattern)
+            self.notices.append((label, len(notice), errors, seeds(notice, errors), patterns))
 
     def find(self, words: bytes) -> list[dict]:
         """Matches in a reduced text: label, first and last word, edits and matched text."""
         found = []
-        for label, length, errors, pieces, pattern in self.notices:
+        for label, length, errors, pieces, (following, closest) in self.notices:
             windows = []
             for offset, piece in pieces:
                 at = words.find(piece)
@@ -84,14 +84,17 @@ class NoticeSearch:
                     at = words.find(piece, at + 1)
             done = -1
             for start, end in merged(windows):
-                for m in pattern.finditer(words, max(start, done), min(end, len(words))):
-                    if m.end() > m.start():
-                        done = m.end()
-                        first = words.count(b" ", 0, m.start())
-                        found.append({
-                            "label": label, "first_word": first, "last_word": first + m.group().count(b" "),
-                            "edits": sum(m.fuzzy_counts), "text": m.group().decode("utf-8", "replace"), "length": length,
-                        })
+                done = max(start, done)
+                while m := following.search(words, done, min(end, len(words))):
+                    m = closest.search(words, *m.span()) or m
+                    if m.end() == m.start():
+                        break
+                    done = m.end()
+                    first = words.count(b" ", 0, m.start())
+                    found.append({
+                        "label": label, "first_word": first, "last_word": first + m.group().count(b" "),
+                        "edits": sum(m.fuzzy_counts), "text": m.group().decode("utf-8", "replace"), "length": length,
+                    })
         return found
 
 

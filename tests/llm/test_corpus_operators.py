@@ -214,6 +214,13 @@ def test_notices_with_edits_are_found(spark, docs, no_docs):
     assert license_notices.scan_notices(no_docs).count() == 0
 
 
+def test_adjoining_notices_are_all_found():
+    # Made-up text; the misspelt notice is deliberate.
+    words = b"released undr the mit license released under the mit license"
+    found = license_notices.NoticeSearch().find(words)
+    assert [(m["first_word"], m["last_word"], m["edits"]) for m in found] == [(0, 4, 1), (5, 9, 0)]
+
+
 def test_piece_counts_match_a_unigram_tokenizer(docs, no_docs):
     from tokenizers import Tokenizer, models
 
