@@ -2,9 +2,9 @@
 
 Each language has a tree of byte contexts of up to three bytes. A byte that did not follow
 the longest known context escapes to the next shorter one, at the price of the escape's
-probability. The tree's statistics are frozen after training, so the cost of every byte in
-every context is tabulated once; the code length of a text is then an exact sum of table
-entries, and the language with the shortest code wins.
+probability. The tree's statistics are frozen after training, so the costs of all bytes that
+followed a context, and of each context's escape, are tabulated once; the code length of a text
+is then an exact sum of table entries, and the language with the shortest code wins.
 
 The trees are trained on a bounded sample of labelled texts, at most about
 ``TEXTS_PER_LANGUAGE`` for each language, chosen by id hash.
@@ -25,11 +25,6 @@ from ledgerflow.session import broadcast_if_small, cut_lineage
 
 TEXTS_PER_LANGUAGE = 1_000
 TRAINING_FOLDS = 5
-# The most frequent bytes are symbols of their own; all others share the last symbol and
-# are told apart at a uniform cost.
-SYMBOLS = 64
-# Three-byte contexts seen less often are left out; their last two bytes are used instead.
-MIN_CONTEXT_COUNT = 16
 PIECE = 1 << 20
 
 PADDING = b"\n\n\n"
@@ -65,69 +60,68 @@ def _codes(padded: bytes) -> np.ndarray:
 
 
 class PpmModels:
-    """Frozen context trees of several languages as one table of code lengths in bits."""
+    """Frozen context trees of several languages as sparse tables of code lengths in bits.
+
+    Level i holds the runs of i + 1 bytes: a context of i bytes and its follower. Runs of up to
+    two bytes are all listed, longer ones if they occur in a language.
+    """
 
     def __init__(self, counts: pd.DataFrame):
-        counts = counts.sort_values(["lang", "code"])
         self.languages = sorted(counts["lang"].unique())
         code, n = counts["code"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
-        lang = np.searchsorted(self.languages, counts["lang"])
-        bytes_seen = np.bincount(code & 255, n, 256)
-        frequent = np.argsort(-bytes_seen, kind="stable")[: SYMBOLS - 1]
-        self.symbol = np.full(256, SYMBOLS - 1, np.int64)
-        self.symbol[frequent] = np.arange(SYMBOLS - 1)
-        s0, s1, s2, s3 = (self.symbol[code >> shift & 255] for shift in (24, 16, 8, 0))
-
-        size, langs = SYMBOLS, len(self.languages)
-        context = (s0 * size + s1) * size + s2
-        total = np.bincount(context, n, size**3)
-        kept = np.flatnonzero(total >= MIN_CONTEXT_COUNT)
-        # Nodes 0 .. size^2 - 1 are the two-byte contexts, the rest the kept longer ones.
-        self.node = np.tile(np.arange(size**2, dtype=np.int32), size)
-        self.node[kept] = size**2 + np.arange(len(kept), dtype=np.int32)
-        table = np.empty((size**2 + len(kept), size, langs), np.float32)
+        lang, langs = np.searchsorted(self.languages, counts["lang"]), len(self.languages)
+        self.runs = [np.arange(1 << 8), np.arange(1 << 16), np.unique(code & 0xFFFFFF), np.unique(code)]
+        self.contexts = [np.zeros(1, np.int64), self.runs[0], self.runs[1], np.unique(code >> 8)]
+        self.cost = [np.empty((len(runs), langs), np.float32) for runs in self.runs]
+        # The last row is for contexts that no language has: their escape is free.
+        self.escape = [np.zeros((len(contexts) + 1, langs), np.float32) for contexts in self.contexts]
+        shorter = [np.zeros(1 << 8, np.int64)]
+        shorter += [np.searchsorted(self.runs[i - 1], self.runs[i] & (1 << 8 * i) - 1) for i in (1, 2, 3)]
+        context = [np.searchsorted(c, runs >> 8) for c, runs in zip(self.contexts, self.runs)]
         for k in range(langs):
-            own = lang == k
-            c3, w = s3[own], n[own]
-            p = np.full((1, size), 1 / size)
-            p = self._extend(np.bincount(c3, w, size).reshape(1, size), p)
-            one = np.bincount(s2[own] * size + c3, w, size**2).reshape(size, size)
-            p = self._extend(one, np.repeat(p, size, 0))
-            two = np.bincount((s1[own] * size + s2[own]) * size + c3, w, size**3).reshape(-1, size)
-            p = self._extend(two, np.tile(p, (size, 1)))
-            place = np.searchsorted(kept, context[own])
-            inside = place < len(kept)
-            inside[inside] = kept[place[inside]] == context[own][inside]
-            three = np.bincount(place[inside] * size + c3[inside], w[inside], len(kept) * size).reshape(-1, size)
-            longer = self._extend(three, p[kept % size**2])
-            table[:, :, k] = -np.log2(np.concatenate([p, longer]))
-        table[:, -1, :] += np.log2(256 - len(frequent))
-        self.table = table.reshape(len(table) * size, langs)
+            own, p = lang == k, np.full(1, 1 / 256)
+            for i, runs in enumerate(self.runs):
+                place = np.searchsorted(runs, code[own] & (1 << 8 * (i + 1)) - 1)
+                seen = np.bincount(place, n[own], len(runs))
+                p, escape = self._extend(seen, context[i], len(self.contexts[i]), p[shorter[i]])
+                self.cost[i][:, k] = -np.log2(p)
+                self.escape[i][:-1, k] = -np.log2(escape)
 
     @staticmethod
-    def _extend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probabilities in longer contexts (rows), escaping to the shorter context's.
+    def _extend(counts: np.ndarray, context: np.ndarray, contexts: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of runs in their contexts, and each context's factor for all other bytes.
 
-        The escape has as much weight as there are distinct followers, and is shared out
-        among the bytes that did not follow, so each row sums to one.
+        The escape to the shorter context has as much weight as there are distinct followers,
+        and is shared out among the bytes that did not follow, so each context sums to one.
         """
         seen = counts > 0
-        distinct, total = seen.sum(1, keepdims=True), counts.sum(1, keepdims=True)
-        unseen = np.where(seen, 0.0, shorter)
-        left = unseen.sum(1, keepdims=True)
-        escape = np.where(seen.all(1, keepdims=True), 0.0, distinct)
-        weight = np.maximum(total + escape, 1e-300)
-        mixed = counts / weight + escape / weight * unseen / np.maximum(left, 1e-300)
-        return np.where(total > 0, mixed, shorter)
+        total, distinct = np.bincount(context, counts, contexts), np.bincount(context, seen, contexts)
+        left = np.maximum(1 - np.bincount(context, np.where(seen, shorter, 0.0), contexts), 1e-12)
+        escape = np.where(distinct < 256, distinct, 0.0)
+        weight = np.maximum(total + escape, 1)
+        factor = np.where(total > 0, np.maximum(escape / weight / left, 1e-300), 1.0)
+        return np.where(seen, counts / weight[context], factor[context] * shorter), factor
+
+    @staticmethod
+    def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The place of each value in the sorted table, or -1."""
+        place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+        return np.where(table[place] == values, place, -1)
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language's model needs for the whole text."""
-        symbols = self.symbol[np.frombuffer(PADDING + text.translate(FOLD_CASE), np.uint8)]
+        padded = PADDING + text.translate(FOLD_CASE)
         bits = np.zeros(len(self.languages))
         for start in range(0, len(text), PIECE):
-            s = symbols[start : start + PIECE + 3]
-            nodes = self.node[(s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]]
-            bits += self.table[nodes * np.int64(SYMBOLS) + s[3:]].sum(0, dtype=np.float64)
+            codes = _codes(padded[start : start + PIECE + 3])
+            for i in (3, 2, 1):
+                place = self._find(self.runs[i], codes)
+                bits += self.cost[i][place[place >= 0]].sum(0, dtype=np.float64)
+                codes = codes[place < 0]
+                if not len(codes):
+                    break
+                bits += self.escape[i][self._find(self.contexts[i], codes >> 8)].sum(0, dtype=np.float64)
+                codes = codes & (1 << 8 * i) - 1
         return bits
 
     def predict(self, text: bytes) -> tuple[str, float]:

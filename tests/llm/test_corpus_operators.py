@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,21 @@ def test_languages_are_told_apart(spark, docs, no_docs):
     assert {r.lang_pred for r in language_ppm.identify(docs, language_ppm.trained(no_docs)).collect()} == {"und"}
 
 
+def test_languages_of_many_byte_values_differ_in_rare_bytes():
+    rng = random.Random(8)
+    common = "".join(map(chr, range(0x100, 0x200)))
+    counts = Counter()
+    for lang in "xy":
+        text = language_ppm.PADDING + f"{sentence(rng, 3000, common)} {lang} {lang} {lang} ".encode()
+        counts.update((lang, int.from_bytes(text[i : i + 4], "big")) for i in range(len(text) - 3))
+    models = language_ppm.PpmModels(pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "code", "n"]))
+    assert [models.predict(text)[0] for text in (b"x x x", b"y y y")] == ["x", "y"]
+    for before in (b"", b"x ", "\u0100".encode(), b"~~~"):
+        every = [models.code_lengths(before + bytes([b])) - models.code_lengths(before) for b in range(256) if not 65 <= b <= 90]
+        # Capitals are read as small letters, so their own share stays unused.
+        assert all(0.85 < total <= 1.0001 for total in sum(2.0**-bits for bits in every))
+
+
 def test_notices_with_edits_are_found(spark, docs, no_docs):
     rows = [
         (1, "Released undr the MIT License."), (2, "CC-BY, cc by"), (3, None), (4, "All rights reserved all RIGHTS reserved"),
