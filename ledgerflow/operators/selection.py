@@ -60,14 +60,16 @@ def case_lookup(picks: DataFrame) -> DataFrame:
     )
 
 
-def _match_columns(ledger: DataFrame, picks: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def _match_columns(
+    ledger: DataFrame, picks: DataFrame, kinds: Sequence[str], roles: Sequence[str] = ("sender", "receiver")
+) -> DataFrame:
     """The ledger with, per kind and role, the array of cases whose picks match the row."""
     lookup = cut_lineage(case_lookup(picks))
     lookup = broadcast_if(lookup, fits_broadcast(lookup))
     out = ledger
     for kind in kinds:
         k = KINDS.index(kind)
-        for role in ("sender", "receiver"):
+        for role in roles:
             key = f"_v_{role}_{k}"
             side = lookup.select(F.col("value").alias(key), F.col(f"_cases_{k}").alias(f"_c_{role}_{k}"))
             out = out.join(side, out[f"{role}_{kind}"] == side[key], "left").drop(key)
@@ -135,6 +137,13 @@ def select_transactions_distinct(
     )
 
 
+def sending_cases(ledger: DataFrame, picks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ledger's columns with ``cases``: the cases that picked the row's sender, in any way."""
+    matched = _match_columns(ledger, picks, KINDS, ["sender"])
+    found = [F.coalesce(F.col(f"_c_sender_{k}"), _no_cases()) for k in range(len(KINDS))]
+    return matched.select(*columns, F.array_distinct(F.flatten(F.array(*found))).alias("cases"))
+
+
 def filter_by_kind(ledger: DataFrame, picks: DataFrame, kind: str) -> DataFrame:
     """(case_id, row_ord) of rows whose sender or receiver value of one kind is picked."""
     return select_transactions(ledger, picks, kinds=[kind], columns=["row_ord"]).select(
