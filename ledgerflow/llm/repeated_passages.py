@@ -20,7 +20,6 @@ neighbouring windows, its unit.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ GRAM = 64
 # Window starts handled at once, which bounds the memory that a long text takes.
 BLOCK = 1 << 19
 PLACE_BITS = np.uint64(20)
-SUFFIXES_PER_GROUP = 50_000
+SUFFIXES_PER_GROUP = 20_000
 # Columns added to the documents on their way.
 KEY, ANCHORS = "_text_key", "_anchors"
 
@@ -295,27 +294,34 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return windows.groupBy("text_key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
 
-def _cut(length: int):
-    def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
-        kept, spans = [], []
+def _cut(length: int, kind: str):
+    """Cuts the windows that start in the given ranges; kind: binary or string.
+
+    Gives what is kept of each text and the number of runs removed. A string lacks the
+    characters that a cut went through.
+    """
+    result = pa.struct([("kept", pa.string() if kind == "string" else pa.binary()), ("spans", pa.int64())])
+
+    def cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        found = []
         for text, first, last in zip(texts, firsts, lasts):
-            runs: list[list[int]] = []
-            for start, end in sorted(zip(first, last)) if first is not None else ():
+            text, runs = text.as_py(), []
+            for start, end in sorted(zip(first.as_py() or (), last.as_py() or ())):
                 if runs and start <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], end + length)
                 else:
                     runs.append([start, end + length])
             ends = [0, *(end for _, end in runs)]
             starts = [*(start for start, _ in runs), len(text)]
-            kept.append(b"".join(bytes(text[a:b]) for a, b in zip(ends, starts)))
-            spans.append(len(runs))
-        return pd.DataFrame({"kept": kept, "spans": spans})
+            kept = b"".join(text[a:b] for a, b in zip(ends, starts)) if runs else text
+            found.append({"kept": kept.decode("utf-8", "ignore") if kind == "string" else kept, "spans": len(runs)})
+        return pa.array(found, result)
 
-    return F.pandas_udf(cut, "kept binary, spans bigint")
+    return F.arrow_udf(cut, f"kept {kind}, spans bigint")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """docs with ``cut``: the bytes kept of each text and the number of runs removed from it.
+def without_repeats(docs: DataFrame, length: int = LENGTH, kind: str = "binary") -> DataFrame:
+    """docs with ``cut``: what is kept of each text, as binary or string, and the number of runs removed.
 
     Every occurrence of a repeated string goes, the first included. A null text is empty.
     """
@@ -323,16 +329,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = _keyed(docs)
     windows = repeated_windows(keyed, length)
     return keyed.join(windows, F.col(KEY) == F.col("text_key"), "left").select(
-        F.struct(*docs.columns).alias("document"), _cut(length)(text_bytes(), "firsts", "lasts").alias("cut")
+        F.struct(*docs.columns).alias("document"), _cut(length, kind)(text_bytes(), "firsts", "lasts").alias("cut")
     )
 
 
 def trimmed_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """docs with repeated strings of length bytes cut from their texts; characters cut in half go too."""
-    whole = F.pandas_udf(lambda kept: kept.map(lambda text: bytes(text).decode("utf-8", "ignore")), "string")
-    kept = whole(F.col("cut.kept"))
-    text = F.when(F.col("document.text").isNull() | (F.col("cut.spans") == 0), F.col("document.text")).otherwise(kept)
-    return without_repeats(docs, length).select(
+    text = F.when(F.col("cut.spans") == 0, F.col("document.text")).otherwise(F.col("cut.kept"))
+    return without_repeats(docs, length, "string").select(
         *[text.alias("text") if name == "text" else F.col(f"document.`{name}`") for name in docs.columns]
     )
 

@@ -36,6 +36,8 @@ FREQUENT_IN_TASK = 3
 FREQUENT_SHINGLES = 500_000
 # Sets of one group that a task holds; larger groups are joined block by block.
 BLOCK_SETS = 4_096
+# Leading shingles that one task brings into lists, about.
+SHINGLES_PER_BUCKET = 250_000
 # Column added to the documents on their way.
 _KEY = "_row_key"
 
@@ -198,15 +200,42 @@ def linked(lists: Iterable[list[int]], sizes: list[int], bitmaps: list[int], con
     return forest.links
 
 
+def shared_shingles(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(shingles in order, number of sets) of all shingles that occur in at least ``least`` sets.
+
+    The hashes are counted by ranges, so that only a part of them is copied at a time.
+    """
+    bounds = np.arange(1, 8, dtype=np.uint64) << np.uint64(61)
+    cuts = [np.searchsorted(s, bounds) for s in sets]
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for i in range(8):
+        parts = [s[c[i - 1] if i else 0 : c[i] if i < 7 else len(s)] for s, c in zip(sets, cuts)]
+        hashes = np.concatenate([*parts, np.zeros(0, np.uint64)])
+        hashes.sort()
+        start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        counts = np.diff(np.append(start, len(hashes)))
+        often = counts >= least
+        found.append((hashes[start[often]], counts[often]))
+    values, counts = zip(*found)
+    return np.concatenate(values), np.concatenate(counts)
+
+
+def _frequency(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each hash that is frequent, 0 for others."""
+    if not len(frequent):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return np.where(frequent[at] == hashes, counts[at], 0)
+
+
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(shingles in order, number of sets) of at most FREQUENT_SHINGLES frequent shingles."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            sets = {s.tobytes(): s for s in (shingles(t.as_py()) for t in batch.column(0))}
-            values, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= FREQUENT_IN_TASK
-            yield batch_of(shingle=values[often].view(np.int64), n=counts[often])
+            sets = {hash(s.tobytes()): s for s in (shingles(t.as_py()) for t in batch.column(0))}
+            values, counts = shared_shingles(list(sets.values()), FREQUENT_IN_TASK)
+            yield batch_of(shingle=values.view(np.int64), n=counts)
 
     rows = map_batches(texts.select("text"), count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     table = most_frequent(rows, FREQUENT_SHINGLES).toArrow()
@@ -233,11 +262,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
                 weights = mix64(np.arange(1, n + 1, dtype=np.uint64))
                 ids.append(int(mix64((hashes * (weights | np.uint64(1))).sum(keepdims=True)).view(np.int64)[0]))
                 sizes.append(n)
-                known = np.zeros(n, np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-                    known = np.where(frequent[at] == hashes, counts[at], 0)
-                leading.append(_leading(hashes, known).view(np.int64))
+                leading.append(_leading(hashes, _frequency(hashes, frequent, counts)).view(np.int64))
                 bitmap = signature(hashes)
                 bitmaps.append(bitmap.to_bytes(bitmap.bit_length() // 8 + 1, "little"))
             yield batch_of(
@@ -308,8 +333,8 @@ def _confirmed(table: pa.Table) -> pa.Table:
     hashes = [shingles(text.as_py()) for text in table["text"]]
     sizes = [len(h) for h in hashes]
     # Frequencies within the group are exact, so fewer sets share a leading shingle here.
-    _, place, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    leading = [_leading(h, known) for h, known in zip(hashes, np.split(counts[place], np.cumsum(sizes)[:-1]))]
+    shared = shared_shingles(hashes, 2)
+    leading = [_leading(h, _frequency(h, *shared)) for h in hashes]
     shingle, member = np.concatenate(leading), np.repeat(np.arange(len(hashes)), [len(x) for x in leading])
     order = np.argsort(shingle, kind="stable")
     start = np.flatnonzero(np.diff(shingle[order]) != 0) + 1
@@ -334,7 +359,8 @@ PAIR = "name_a bigint, name_b bigint"
 def _linked_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (name_a, name_b) that connect all classes (set_id, first_doc, ...) that belong together."""
     leading = classes.select("set_id", F.explode("leading").alias("shingle"))
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    n_leading = classes.agg(F.coalesce(F.sum(F.size("leading")), F.lit(0))).first()[0]
+    buckets = max(n_leading // SHINGLES_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
     lists = (
         leading.groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket"))
         .applyInArrow(_lists, "list bigint, set_id bigint").distinct()
