@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow import session
 from ledgerflow.operators import parties, trails
 from ledgerflow.plans import investigation_sql, investigations
 from sql_check import diff, duck
@@ -49,8 +50,10 @@ def test_job_equals_plain_sql(spark, name, job):
     assert diff(found, duck(tables(name)), getattr(investigation_sql, job.upper())) is None
 
 
-def test_trail_matches_plain_search(spark):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_trail_matches_plain_search(spark, monkeypatch, broadcast_rows):
     """The chains here are long and come back to accounts that were passed before."""
+    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", broadcast_rows)
     moves = random_moves(500, 15, 0.05, days=12)
     picks = [(1, "account", "A1"), (1, "account", "A1"), (2, "account", "A0"), (2, "account", None), (3, "account", "gone")]
     want = {}
