@@ -14,7 +14,9 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -79,10 +81,10 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(f"{MAIN}si")]
 
 
-def _rows(data: bytes, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+def _rows(data: IO[bytes], shared: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
     row_no = 0
     rows = None
-    for event, elem in ET.iterparse(io.BytesIO(data), events=("start", "end")):
+    for event, elem in ET.iterparse(data, events=("start", "end")):
         if event == "start":
             rows = elem if elem.tag == f"{MAIN}sheetData" else rows
             continue
@@ -116,17 +118,28 @@ def _rows(data: bytes, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple
         yield row_no, cells
 
 
+@contextmanager
+def _damage_as_unreadable() -> Iterator[None]:
+    try:
+        yield
+    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OSError) as exc:
+        raise UnreadableWorkbook(str(exc)) from exc
+
+
 def read_first_sheet(content: bytes) -> tuple[bool, Iterator[tuple[int, dict[int, tuple[str, str]]]]]:
     """(date1904, rows) of the first sheet; rows yield (sheet_row, {column: (kind, text)}).
 
-    The sheet is parsed once, before rows are handed out, so a truncated or corrupt file
-    and one with damaged cells raise UnreadableWorkbook instead of yielding part of the rows.
+    Rows are parsed as they are taken, so a large sheet is never held whole. A truncated or
+    corrupt file, or one with damaged cells, raises UnreadableWorkbook, if need be after some
+    rows: these are then not to be used.
     """
-    try:
+    with _damage_as_unreadable():
         z = zipfile.ZipFile(io.BytesIO(content))
         path, date1904 = _first_sheet(z)
         shared = _shared_strings(z)
-        rows = list(_rows(z.read(path), shared))
-    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OSError) as exc:
-        raise UnreadableWorkbook(str(exc)) from exc
-    return date1904, iter(rows)
+
+    def rows() -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+        with _damage_as_unreadable(), z.open(path) as data:
+            yield from _rows(data, shared)
+
+    return date1904, rows()

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.indexing import dense_positions
 from ledgerflow.schema import LEDGER_FIELDS, MONEY, SOURCE_COLUMNS
 from ledgerflow.sources.workbooks import MISSING_HEADER, OK, UNREADABLE, latest_versions, raw_sheet_rows
 
@@ -88,12 +89,38 @@ def ingested(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNull()).select(*LEDGER_OUT)
 
 
-def with_row_order(rows: DataFrame) -> DataFrame:
-    """Ingested rows with row_ord, by file_id and sheet row, so that they can serve as a ledger.
+def with_row_order(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Ingested rows with row_ord, so that they can serve as a ledger.
 
-    A sheet has at most 2^20 rows; file ids are expected in [0, 2^40).
+    Rows are in the order of their file's modified_at, then file_id, then sheet row. A sheet
+    has at most 2^20 rows.
     """
-    return rows.withColumn("row_ord", F.shiftleft("file_id", 20) + F.col("sheet_row") - 1)
+    files = workbooks.select("file_id", F.struct("modified_at", "file_id").alias("place"))
+    numbered = dense_positions(files, [], "place", "file_no").select("file_id", "file_no")
+    row_ord = F.shiftleft("file_no", 20) + F.col("sheet_row") - 1
+    return rows.join(numbered, "file_id").withColumn("row_ord", row_ord).drop("file_no")
+
+
+def version_changes(workbooks: DataFrame, raw: DataFrame) -> DataFrame:
+    """(file_id, previous_file_id, change, ledger columns): how each version differs from the one before.
+
+    raw holds the sheet rows of all versions. Versions that can't be read are passed over.
+    change is the number of copies of a row in the newer version less that in the older one.
+    Every row counts for its own version and against the next, so one aggregate compares all.
+    """
+    unusable = raw.where(F.col("status") != OK).select("file_id")
+    versions = Window.partitionBy("file_name").orderBy("modified_at", "file_id")
+    chain = workbooks.select("file_id", "file_name", "modified_at").join(unusable, "file_id", "left_anti").select(
+        "file_id", F.lag("file_id").over(versions).alias("older"), F.lead("file_id").over(versions).alias("newer")
+    )
+    here = F.struct("file_id", F.col("older").alias("previous_file_id"), F.lit(1).alias("n"))
+    there = F.struct(F.col("newer").alias("file_id"), F.col("file_id").alias("previous_file_id"), F.lit(-1).alias("n"))
+    sides = ingested(typed_rows(raw)).join(chain, "file_id").select(*SOURCE_COLUMNS, F.inline(F.array(here, there)))
+    return (
+        sides.where("file_id is not null and previous_file_id is not null")
+        .groupBy("file_id", "previous_file_id", *SOURCE_COLUMNS).agg(F.sum("n").alias("change")).where("change != 0")
+        .select("file_id", "previous_file_id", "change", *SOURCE_COLUMNS)
+    )
 
 
 def rejects(raw: DataFrame, typed: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import accounts, flows, graph, metrics, selection
+from ledgerflow.operators.workbook_rows import with_row_order
 from ledgerflow.plans import cases
+from ledgerflow.plans.workbook_jobs import workbook_ingest
+from ledgerflow.schema import to_ledger
 from ledgerflow.session import cut_lineage, work_path
-from ledgerflow.sources.tables import read_ledger, read_picks
+from ledgerflow.sources.tables import read_ledger, read_picks, read_workbooks
 
 
 # What the views read; phones, account types and transfer ids stay in the ledger.
@@ -30,7 +33,11 @@ def by_case(df: DataFrame) -> DataFrame:
 
 
 def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    ledger, picks = read_ledger(spark, tables_dir), read_picks(spark, tables_dir)
+    return write_dashboard(read_ledger(spark, tables_dir), read_picks(spark, tables_dir), out_dir)
+
+
+def write_dashboard(ledger: DataFrame, picks: DataFrame, out_dir: str) -> DataFrame:
+    """Write every view of every case below out_dir and return the headline figures."""
     sel = cut_lineage(selection.select_transactions(ledger, picks, columns=VIEW_COLUMNS))
     nodes = flows.flow_nodes(sel)
     views = {
@@ -46,9 +53,27 @@ def run_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     graph.write_export(by_case(cases.graph_records(sel)), f"{out_dir}/graph_export", ["case_id"])
     figures = metrics.case_figures(sel, picks)
     figures.write.parquet(f"{out_dir}/figures")
-    return spark.read.parquet(f"{out_dir}/figures").select(*figures.columns)
+    return ledger.sparkSession.read.parquet(f"{out_dir}/figures").select(*figures.columns)
 
 
 def case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the dashboard job into out_dir, or a fresh folder below the shared checkpoint folder."""
     return run_case_dashboard(spark, tables_dir, out_dir or work_path(spark, "case_dashboard"))
+
+
+def uploaded_case_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard on uploaded workbooks instead of a transfers table.
+
+    Writes the ledger made from the workbooks to ``ledger``, rejected rows to
+    ``uploads/quarantine``, and every view per case, transaction details included. Returns the
+    account summaries.
+    """
+    out = out_dir or work_path(spark, "uploaded_case_dashboard")
+    rows = workbook_ingest(spark, tables_dir, f"{out}/uploads")
+    to_ledger(with_row_order(rows, read_workbooks(spark, tables_dir))).write.parquet(f"{out}/ledger")
+    ledger, picks = spark.read.parquet(f"{out}/ledger"), read_picks(spark, tables_dir)
+    write_dashboard(ledger, picks, out)
+    sel = cut_lineage(selection.select_transactions(ledger, picks))
+    by_case(cases.details(sel)).write.partitionBy("case_id").parquet(f"{out}/transaction_details")
+    accounts.account_summary(ledger, sel).write.parquet(f"{out}/summaries")
+    return spark.read.parquet(f"{out}/summaries")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.session import cut_lineage, work_path
 from ledgerflow.sources.tables import read_workbooks
+from ledgerflow.sources.workbooks import raw_sheet_rows
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,3 +44,9 @@ def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wr.parsed_times(_parsed(spark, tables_dir)[2])
+
+
+def workbook_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a branch changed, added or removed with each newer version of a workbook."""
+    workbooks = read_workbooks(spark, tables_dir)
+    return wr.version_changes(workbooks, cut_lineage(raw_sheet_rows(workbooks)))

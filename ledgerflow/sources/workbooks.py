@@ -1,19 +1,22 @@
 """Uploaded .xlsx ledger exports as Spark rows, one per sheet row, cells still raw.
 
-Files are read where they are stored: ``mapInPandas`` runs the cell reader on each
+Files are read where they are stored: ``mapInArrow`` runs the cell reader on each
 task's files and emits, per data row, the kind and text of the 17 ledger cells found
 by exact header text. A file that cannot be opened, or lacks a ledger header, gives
-one status row instead. Typing and rejection happen in Spark expressions afterwards.
+one status row instead. As damage may show at a sheet's end, a file's rows wait, in
+compact Arrow batches, until all of it is parsed. Typing and rejection happen in Spark
+expressions afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerflow.functions.xlsx import UnreadableWorkbook, read_first_sheet
 from ledgerflow.schema import HEADERS, SOURCE_COLUMNS
@@ -33,56 +36,50 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(f"k_{c}", T.StringType()) for c in SOURCE_COLUMNS]
     + [T.StructField(f"v_{c}", T.StringType()) for c in SOURCE_COLUMNS]
 )
-_NAMES = RAW_SCHEMA.fieldNames()
+_ARROW_SCHEMA = to_arrow_schema(RAW_SCHEMA)
 
 
-def _status_row(file_id, file_name, status):
-    row = dict.fromkeys(_NAMES)
-    row.update(file_id=file_id, file_name=file_name, status=status)
-    return row
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
-def _file_rows(file_id: int, file_name: str, content: bytes) -> Iterator[dict]:
-    try:
-        date1904, rows = read_first_sheet(content)
-        header = next(rows, None)
-    except UnreadableWorkbook:
-        yield _status_row(file_id, file_name, UNREADABLE)
-        return
+def _sheet_batches(content: bytes, file: dict) -> Iterator[pa.RecordBatch]:
+    """Batches of a workbook's data rows; file holds the columns that all of them share."""
+    date1904, sheet = read_first_sheet(content)
+    header = next(sheet, None)
     positions: dict[str, int] = {}
     if header is not None and header[0] == 1:
         for col, (_, text) in sorted(header[1].items()):
             positions.setdefault(text, col)
-        first = None
-    else:
-        first = header
+        header = None
     wanted = {c: positions.get(h) for c, h in HEADERS.items()}
     if any(p is None for p in wanted.values()):
-        yield _status_row(file_id, file_name, MISSING_HEADER)
+        for _ in sheet:
+            pass
+        yield _batch([file | {"status": MISSING_HEADER}])
         return
-    pending = [first] if first is not None else []
-    for sheet_row, cells in (*pending, *rows):
+    rows: list[dict] = []
+    for sheet_row, cells in sheet:
         if not cells:
             continue
-        row = {"file_id": file_id, "file_name": file_name, "status": OK, "date1904": date1904, "sheet_row": sheet_row}
+        row = file | {"status": OK, "date1904": date1904, "sheet_row": sheet_row}
         for c, p in wanted.items():
-            kind, text = cells.get(p, (None, None))
-            row[f"k_{c}"] = kind
-            row[f"v_{c}"] = text
-        yield row
+            row[f"k_{c}"], row[f"v_{c}"] = cells.get(p, (None, None))
+        rows.append(row)
+        if len(rows) >= CHUNK_ROWS:
+            yield _batch(rows)
+            rows = []
+    yield _batch(rows)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: list[dict] = []
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file_id, file_name, content in zip(batch["file_id"], batch["file_name"], batch["content"]):
-            for row in _file_rows(int(file_id), file_name, bytes(content) if content is not None else b""):
-                out.append(row)
-                if len(out) >= CHUNK_ROWS:
-                    yield pd.DataFrame(out, columns=_NAMES)
-                    out = []
-    if out:
-        yield pd.DataFrame(out, columns=_NAMES)
+        for file_id, file_name, content in zip(*batch.columns):
+            file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}
+            try:
+                yield from list(_sheet_batches(content.as_py() or b"", file))
+            except UnreadableWorkbook:
+                yield _batch([file | {"status": UNREADABLE}])
 
 
 def raw_sheet_rows(versions: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ def raw_sheet_rows(versions: DataFrame) -> DataFrame:
     """
     ship_package_code()
     files = versions.select("file_id", "file_name", "content").hint("rebalance", "file_id")
-    out = files.mapInPandas(_parse_batches, RAW_SCHEMA)
+    out = files.mapInArrow(_parse_batches, RAW_SCHEMA)
     return out.withColumn("sheet_row", F.col("sheet_row").cast("int"))
 
 

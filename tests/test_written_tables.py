@@ -10,6 +10,7 @@ from ledgerflow.operators import accounts, components, selection
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.plans import graphs, stream_jobs, workbook_jobs
 from ledgerflow.schema import to_ledger
+from ledgerflow.sources.tables import read_workbooks
 from sql_check import spark_rows
 from test_workbooks import row, sheet
 from xlsx_writer import workbook
@@ -29,7 +30,8 @@ def test_workbooks_become_a_ledger_next_to_a_damaged_file(spark, scratch):
     schema = "file_id long, file_name string, modified_at timestamp_ntz, size_bytes long, content binary"
     spark.createDataFrame(files, schema).write.parquet(os.path.join(scratch, "workbooks.parquet"))
     out = os.path.join(scratch, "out")
-    ledger = to_ledger(wr.with_row_order(workbook_jobs.workbook_ingest(spark, scratch, out)))
+    rows = workbook_jobs.workbook_ingest(spark, scratch, out)
+    ledger = to_ledger(wr.with_row_order(rows, read_workbooks(spark, scratch)))
     rejected = {(r.file_id, r.sheet_row, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert rejected == {(1, 3, "bad_time"), (2, None, "unreadable_file")}
     picks = spark.createDataFrame([(1, 7, "account", "A1")], "pick_id long, case_id long, kind string, value string")
