@@ -9,9 +9,11 @@ that refer to it. HTTP bodies use chunked transfer encoding, and a block longer
 their origin id, ordered by segment number, checked against the declared total length,
 and the chunked body is decoded. Only segmented records are shuffled.
 
-Spark's text source splits archives at the record marker, so large files are read in
-parallel. The writer ends an HTTP chunk inside any marker that a page itself contains,
-which keeps the marker out of every block.
+Archives of WARC 1.0 and 1.1 can be read, also those of other writers; records other than
+responses and revisits are passed over. Spark's text source splits archives at the record
+marker, so large plain files are read in parallel; a compressed one is read by one task. The
+writer ends an HTTP chunk inside any marker that a page itself contains, which keeps the
+marker out of every block.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ import hashlib
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import Batches, batch_of, map_batches, text_bytes
 
-VERSION = b"WARC/1.1\r\n"
+# Starts every record, followed by the minor version and the end of the line.
+MARKER = b"WARC/1."
+VERSION = MARKER + b"1\r\n"
 RECORD_END = "\r\n\r\n"
 CHUNK_BYTES = 64 * 1024
 SEGMENT_BYTES = 1024 * 1024
@@ -48,7 +52,7 @@ def chunked(body: bytes, size: int = CHUNK_BYTES) -> bytes:
     out, start = [], 0
     while start < len(body):
         end = min(start + size, len(body))
-        marker = body.find(VERSION, start, end + len(VERSION))
+        marker = body.find(MARKER, start, end + len(MARKER))
         if marker >= 0:
             end = min(end, marker + 4)
         out += [b"%x\r\n" % (end - start), body[start:end], b"\r\n"]
@@ -83,21 +87,22 @@ def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
 
 def _records(row: dict, date: str, segment_bytes: int) -> list[bytes]:
     """The records of one page: one, or an origin record and its continuations."""
-    page = "" if row["page_id"] is None else row["page_id"]
-    record_id = f"<urn:page:{page}:{row['row']}>"
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     payload = row["payload"]
+    digest = digest_of(payload)
+    page, copy = "" if row["page_id"] is None else row["page_id"], f":{row['copy']}" if row["copy"] else ""
+    record_id = f"<urn:page:{page}:{digest}{copy}>"
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     fields = [
         ("WARC-Type", "response" if row["first"] is None else "revisit"),
         ("WARC-Record-ID", record_id),
         ("WARC-Date", date),
         ("WARC-Target-URI", None if row["url"] is None else quote(row["url"], safe=":/?#[]@!$&'()*+,;=%")),
-        ("WARC-Payload-Digest", f"sha1:{digest_of(payload)}"),
+        ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
     ]
     if row["first"] is not None:
         fields += [
-            ("WARC-Refers-To", f"<urn:page:{row['first']}>"),
+            ("WARC-Refers-To", f"<urn:page:{row['first']}:{digest}>"),
             ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         ]
         return [_record(fields, f"{http}Content-Length: {len(payload)}\r\n\r\n".encode())]
@@ -132,16 +137,20 @@ def write_archives(
     pages = pages.select("page_id", "url", text_bytes("html").alias("payload")).withColumn(
         "sha", F.sha1("payload")
     )
-    ids = pages.select("page_id", "sha").distinct()
+    ids = pages.groupBy("page_id", "sha").agg(F.count(F.lit(1)).alias("n"))
     firsts = ids.groupBy("sha").agg(F.min("page_id").alias("first"))
     # Ids alone meet on the payload's hash, which copies may skew; pages join on their id.
-    revisits = ids.join(firsts, "sha").where(
-        F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    r = ids.join(firsts, "sha").where(revisit | (F.col("n") > 1)).select(
+        F.col("page_id").alias("r_page"), F.col("sha").alias("r_sha"), F.when(revisit, F.col("first")).alias("first"), "n"
     )
-    r = revisits.select(F.col("page_id").alias("r_page"), F.col("sha").alias("r_sha"), "first")
+    tagged = pages.join(r, F.col("page_id").eqNullSafe(F.col("r_page")) & (F.col("sha") == F.col("r_sha")), "left")
+    # Rows equal in id and payload are numbered, so that no two records share an id.
+    copy = F.row_number().over(Window.partitionBy("page_id", "sha").orderBy("url")) - 1
+    repeated = tagged.where("n > 1").withColumn("copy", copy)
     tagged = (
-        pages.join(r, F.col("page_id").eqNullSafe(F.col("r_page")) & (F.col("sha") == F.col("r_sha")), "left")
-        .select("page_id", "url", "payload", "first", F.monotonically_increasing_id().alias("row"))
+        tagged.where("n is null or n = 1").withColumn("copy", F.lit(0)).unionByName(repeated)
+        .select("page_id", "url", "payload", "first", "copy")
     )
 
     def build(batches: Batches) -> Batches:
@@ -261,7 +270,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload and length and ``complete`` false, as has one with broken chunk framing.
     """
     values = (
-        spark.read.option("lineSep", VERSION.decode()).text(path).where(F.length("value") > 0)
+        spark.read.option("lineSep", MARKER.decode()).text(path).where(F.length("value") > 0)
+        .select(F.expr("substring(value, locate('\n', value) + 1)").alias("value"))
     )
     segmented = F.substring_index("value", RECORD_END, 1).contains("\r\nWARC-Segment-Number:")
     raw = F.col("value").cast("binary").alias("value")
@@ -275,7 +285,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         )
     )
-    return whole.unionByName(map_batches(groups, _reassembled, PAGE))
+    return whole.unionByName(map_batches(groups, _reassembled, PAGE)).where(F.col("record_type").isin("response", "revisit"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy."""
 
 import base64
+import glob
+import gzip
 import hashlib
 import math
 import random
@@ -176,6 +178,36 @@ def test_archives_return_every_page(spark, scratch):
         assert r.payload is None if i in (1, 3) else bytes(r.payload) == data
 
 
+def test_revisits_refer_to_records_that_exist(spark, scratch):
+    # Made-up pages; page 3 comes twice, once in several segments, as does the page without an id.
+    html = [(3, "<p>a</p>"), (3, "<p>a</p>"), (4, "<p>a</p>"), (5, "<p>a</p>"), (None, "b" * 900), (None, "b" * 900), (3, "c")]
+    pages = spark.createDataFrame([(i, "http://e.x", h) for i, h in html], "page_id bigint, url string, html string")
+    web_archives.write_archives(pages, f"{scratch}/archives", segment_bytes=700)
+    text = "".join(gzip.open(path).read().decode() for path in glob.glob(f"{scratch}/archives/*.gz"))
+    ids = re.findall("WARC-Record-ID: (.*)\r", text)
+    links = re.findall("WARC-Refers-To: (.*)\r", text)
+    assert len(set(ids)) == len(ids) > len(html) and len(links) == 2 and set(links) <= set(ids)
+    found = web_archives.read_archives(spark, f"{scratch}/archives").collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0) for r in found) == [(0, 0), (0, 0), (3, 0), (3, 0), (3, 0), (4, 3), (5, 3)]
+    assert all(r.complete for r in found)
+
+
+def test_archive_of_another_writer(spark, scratch):
+    """A made-up WARC 1.0 file with a description, a request and three pages."""
+    def record(kind, number, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nContent-Length: {len(block)}"
+        return f"{head}\r\n\r\n{block}\r\n\r\n"
+
+    bodies = ["<p>one</p>", "", "<p>three</p>\r\n\r\n"]
+    records = [record("warcinfo", 8, "software: x\r\n"), record("request", 9, "GET / HTTP/1.1\r\n\r\n")]
+    records += [record("response", i, f"HTTP/1.1 200 OK\r\nServer: y\r\n\r\n{body}") for i, body in enumerate(bodies)]
+    path = f"{scratch}/other.warc"
+    with open(path, "w", newline="") as file:
+        file.write("".join(records))
+    found = web_archives.read_archives(spark, path).orderBy("record_id").collect()
+    assert [(r.record_id, bytes(r.payload).decode()) for r in found] == [(f"<urn:uuid:{i}>", b) for i, b in enumerate(bodies)]
+
+
 def test_quality_rules(spark, docs, no_docs):
     assert quality_rules.repeated_words(b"a b c a b c d".split()) == 6
     rng = random.Random(1)
