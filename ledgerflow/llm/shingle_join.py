@@ -360,7 +360,7 @@ def _linked_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (name_a, name_b) that connect all classes (set_id, first_doc, ...) that belong together."""
     leading = classes.select("set_id", F.explode("leading").alias("shingle"))
     n_leading = classes.agg(F.coalesce(F.sum(F.size("leading")), F.lit(0))).first()[0]
-    buckets = max(n_leading // SHINGLES_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    buckets = max(n_leading // SHINGLES_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
     lists = (
         leading.groupBy(F.pmod("shingle", F.lit(buckets)).alias("bucket"))
         .applyInArrow(_lists, "list bigint, set_id bigint").distinct()
