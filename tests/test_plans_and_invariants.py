@@ -31,7 +31,7 @@ def _plan(df):
 @pytest.mark.parametrize("job", PLANNED, ids=[j.__name__ for j in PLANNED])
 def test_no_cartesian_or_python_rows(spark, job):
     plan = _plan(job(spark, tables("sf0.001")))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow"):
         assert bad not in plan
 
 
@@ -41,10 +41,10 @@ def test_python_runs_only_in_the_workbook_reader(spark):
 
     raw = workbook_rows.latest_raw(read_workbooks(spark, tables("sf0.001")))
     plan = _plan(raw)
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "MapInArrow" in plan and "BatchEvalPython" not in plan
     # typing and rejection after the reader are plain Spark expressions
     typed = _plan(workbook_rows.typed_rows(raw))
-    assert typed.count("MapInPandas") == 1 and "BatchEvalPython" not in typed
+    assert typed.count("MapInArrow") == 1 and "BatchEvalPython" not in typed
 
 
 def test_selection_reads_only_party_columns(spark):
