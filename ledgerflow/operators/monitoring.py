@@ -80,3 +80,30 @@ def counterparty_concentration(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.col("top1").cast("double") / total, F.lit(0.0)).alias("top1_share"),
         F.coalesce(F.col("top5").cast("double") / total, F.lit(0.0)).alias("top5_share"),
     )
+
+
+def pass_through_accounts(ledger: DataFrame) -> DataFrame:
+    """Per receiving account, how much of what it received left it again on the same day.
+
+    Amounts are summed by account and day first. Transfers to oneself, without a time or of no
+    positive amount don't count.
+    """
+    others = F.coalesce(F.col("sender_account") != F.col("receiver_account"), F.lit(True))
+    nothing = F.lit(0).cast("decimal(18,2)")
+    legs = F.array(
+        F.struct(F.col("sender_account").alias("account"), F.col("amount").alias("sent"), nothing.alias("received")),
+        F.struct(F.col("receiver_account").alias("account"), nothing.alias("sent"), F.col("amount").alias("received")),
+    )
+    daily = (
+        ledger.where(others & F.col("ts").isNotNull() & (F.col("amount") > 0))
+        .select(F.to_date("ts").alias("day"), F.inline(legs))
+        .where("account is not null")
+        .groupBy("account", "day")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+    )
+    totals = daily.groupBy("account").agg(
+        F.sum("received").cast("decimal(28,2)").alias("total_received"),
+        F.sum(F.least("sent", "received")).cast("decimal(28,2)").alias("passed_on"),
+    )
+    share = F.col("passed_on").cast("double") / F.col("total_received").cast("double")
+    return totals.where("total_received > 0").withColumn("share", share)

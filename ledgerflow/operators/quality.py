@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.geometry import branch_is_valid
@@ -20,17 +20,29 @@ NULL_CHECKS = [
 ]
 
 
+def _same_hash() -> Column:
+    return F.xxhash64(*SOURCE_COLUMNS) == F.col("hash")
+
+
+def _repeated_hashes(ledger: DataFrame) -> DataFrame:
+    repeated = ledger.groupBy(F.xxhash64(*SOURCE_COLUMNS).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return broadcast_if_small(cut_lineage(repeated))
+
+
+def first_copies(ledger: DataFrame) -> DataFrame:
+    """The ledger without re-sent copies: of rows equal in all 17 source columns, the first stays."""
+    repeated = _repeated_hashes(ledger)
+    first = ledger.join(repeated, _same_hash(), "left_semi").groupBy(*SOURCE_COLUMNS).agg(F.min("row_ord").alias("row_ord"))
+    return ledger.join(repeated, _same_hash(), "left_anti").unionByName(first)
+
+
 def copy_groups(ledger: DataFrame) -> DataFrame:
     """Groups of rows equal in all 17 source columns (nulls equal): first, last row and size.
 
     Only rows whose hash occurs twice are compared in full, so mostly hashes are exchanged. A
     few groups may hold a single row: one whose hash equals another's by chance.
     """
-    row_hash = F.xxhash64(*SOURCE_COLUMNS)
-    repeated = cut_lineage(
-        ledger.groupBy(row_hash.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    )
-    rows = ledger.join(broadcast_if_small(repeated), row_hash == F.col("hash"), "left_semi")
+    rows = ledger.join(_repeated_hashes(ledger), _same_hash(), "left_semi")
     return rows.groupBy(*SOURCE_COLUMNS).agg(
         F.min("row_ord").alias("first_row_ord"),
         F.max("row_ord").alias("last_row_ord"),

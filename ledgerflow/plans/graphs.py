@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import components, graph, selection
+from ledgerflow.operators import communities, components, graph, selection
 from ledgerflow.session import work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
@@ -69,3 +69,8 @@ def graph_filter_by_edge(
 def name_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, edges = ledger_graph(spark, tables_dir)
     return components.components(nodes, edges)
+
+
+def name_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    nodes, edges = ledger_graph(spark, tables_dir)
+    return communities.name_communities(nodes, edges)

@@ -30,3 +30,70 @@ JOIN moves y ON y.s = x.r AND y.ts > x.ts
 JOIN moves z ON z.s = y.r AND z.r = x.s AND z.ts > y.ts AND z.ts <= x.ts + INTERVAL 7 DAY
 WHERE y.r <> x.s
 """
+
+BALANCE_BREAKS = """
+WITH firsts AS (
+  SELECT * FROM transfers
+  QUALIFY row_number() OVER (
+    PARTITION BY txn_id, ts, amount, txn_type, purpose,
+      sender_account, sender_name, sender_phone, sender_account_type, sender_branch, sender_balance,
+      receiver_account, receiver_name, receiver_phone, receiver_account_type, receiver_branch, receiver_balance
+    ORDER BY row_ord) = 1
+), moves AS (
+  SELECT * FROM firsts WHERE ts IS NOT NULL AND (sender_account = receiver_account) IS NOT TRUE
+), steps AS (
+  SELECT sender_account AS account, row_ord, ts, sender_balance AS balance, sender_balance - amount AS after FROM moves
+  UNION ALL
+  SELECT receiver_account, row_ord, ts, receiver_balance, receiver_balance + amount FROM moves
+), paired AS (
+  SELECT account, row_ord, lag(row_ord) OVER w AS previous_row_ord, lag(after) OVER w AS expected, balance
+  FROM steps WHERE account IS NOT NULL WINDOW w AS (PARTITION BY account ORDER BY ts, row_ord)
+)
+SELECT * FROM paired WHERE expected <> balance
+"""
+
+PARTY_HISTORY = """
+WITH legs AS (
+  SELECT row_ord, 0 AS side, ts, sender_account AS account, sender_branch AS branch, sender_account_type AS kind FROM transfers
+  UNION ALL
+  SELECT row_ord, 1, ts, receiver_account, receiver_branch, receiver_account_type FROM transfers
+), branches AS (
+  SELECT account, ts, arg_max(branch, (row_ord, side)) AS branch FROM legs WHERE branch IS NOT NULL GROUP BY ALL
+), kinds AS (
+  SELECT account, ts, arg_max(kind, (row_ord, side)) AS kind FROM legs WHERE kind IS NOT NULL GROUP BY ALL
+)
+SELECT l.row_ord, l.side, l.account, b.branch AS known_branch, k.kind AS known_account_type
+FROM legs l
+ASOF LEFT JOIN branches b ON l.account = b.account AND l.ts > b.ts
+ASOF LEFT JOIN kinds k ON l.account = k.account AND l.ts > k.ts
+"""
+
+PASS_THROUGH_ACCOUNTS = """
+WITH moves AS (
+  SELECT * FROM transfers WHERE ts IS NOT NULL AND amount > 0 AND (sender_account = receiver_account) IS NOT TRUE
+), daily AS (
+  SELECT account, day, sum(sent) AS sent, sum(received) AS received FROM (
+    SELECT sender_account AS account, ts::DATE AS day, amount AS sent, 0 AS received FROM moves
+    UNION ALL SELECT receiver_account, ts::DATE, 0, amount FROM moves)
+  WHERE account IS NOT NULL GROUP BY ALL
+)
+SELECT account, sum(received) AS total_received, sum(least(sent, received)) AS passed_on,
+       sum(least(sent, received))::DOUBLE / sum(received)::DOUBLE AS share
+FROM daily GROUP BY account HAVING sum(received) > 0
+"""
+
+ACCOUNT_SESSIONS = """
+WITH activity AS (
+  SELECT sender_account AS account, ts, amount FROM transfers WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT receiver_account, ts, amount FROM transfers
+  WHERE ts IS NOT NULL AND (sender_account = receiver_account) IS NOT TRUE
+), marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY account ORDER BY ts) + INTERVAL 24 HOUR, false)::INT AS opens
+  FROM activity WHERE account IS NOT NULL
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY account ORDER BY ts) AS number FROM marked
+)
+SELECT account, min(ts) AS started, max(ts) AS ended, count(*) AS transfers, coalesce(sum(amount), 0) AS amount
+FROM numbered GROUP BY account, number
+"""

@@ -118,3 +118,7 @@ def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counterparty_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.counterparty_concentration(read_ledger(spark, tables_dir))
+
+
+def pass_through_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.pass_through_accounts(read_ledger(spark, tables_dir))

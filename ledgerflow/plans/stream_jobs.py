@@ -33,6 +33,10 @@ def stream_daily_candles(spark: SparkSession, tables_dir: str, state_dir: str |
     return jobs.stream_daily_candles(spark, _source(tables_dir, "transfers"), state_dir or work_path(spark, "stream_daily_candles"))
 
 
+def stream_account_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return jobs.stream_account_sessions(spark, _source(tables_dir, "transfers"), state_dir or work_path(spark, "stream_account_sessions"))
+
+
 def workbook_stream_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     ledger, _ = jobs.stream_workbook_upsert(spark, _source(tables_dir, "workbooks"), state_dir or work_path(spark, "workbook_stream_upsert"))
     return ledger

@@ -1,4 +1,4 @@
-"""Streaming jobs: account totals, case figures, daily candles and workbook upserts.
+"""Streaming jobs: account totals, case figures, daily candles, sessions and workbook upserts.
 
 Each job reads arriving Parquet files with the file source, whose checkpoint records
 which files every batch read. Account totals and daily candles are streaming
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators import accounts, candles, selection
+from ledgerflow.operators import accounts, candles, selection, sessions
 from ledgerflow.operators import workbook_rows as wr
 from ledgerflow.schema import to_ledger
 from ledgerflow.session import cut_lineage
@@ -162,6 +162,37 @@ def stream_daily_candles(spark: SparkSession, source: str, state_dir: str, files
     return table.latest()
 
 
+# Account sessions.
+
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("account", T.StringType()),
+        T.StructField("started", T.TimestampNTZType()),
+        T.StructField("ended", T.TimestampNTZType()),
+        T.StructField("transfers", T.LongType()),
+        T.StructField("amount", T.DecimalType(28, 2)),
+    ]
+)
+
+
+def stream_account_sessions(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep each account's bursts of activity current as transfers arrive; returns the table.
+
+    Spark's session windows drop rows behind the watermark. Here a row of any lateness
+    counts: each batch is merged with the stored sessions of its accounts, and may extend
+    or join them. Sessions that were joined stay in the table without transfers, and are left
+    out when it is read.
+    """
+    table = BatchTable(spark, f"{state_dir}/account_sessions", SESSION_SCHEMA, ["account", "started"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = cut_lineage(sessions.hourly_activity(to_ledger(batch)))
+        table.write(sessions.changed_sessions(table.before(batch_id).where("transfers > 0"), arrived), batch_id)
+
+    _run(parquet_stream(spark, source, TRANSFER_SCHEMA, files_per_batch), handle, f"{state_dir}/checkpoint")
+    return table.latest().where("transfers > 0")
+
+
 # Workbook upserts.
 
 VERSIONS_SCHEMA = T.StructType(
