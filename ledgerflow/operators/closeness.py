@@ -7,6 +7,9 @@ Divided by an account's number of transfers, the scores solve x = JUMP_BACK-damp
 the neighbours' x, plus a term at the parties. Transfers count alike in both directions, so
 Chebyshev's iteration applies, which needs a third of the rounds of plain repetition. The
 averages can't enlarge an error, so what a round still changes bounds how far it is off.
+
+Solutions add up. Cases often pick the same parties, so parties that the same cases picked
+share one walk, and each case sums the walks of its parties.
 """
 
 from __future__ import annotations
@@ -31,6 +34,31 @@ def case_parties(ledger: DataFrame, picks: DataFrame) -> DataFrame:
     return legs.select("account", named).join(broadcast_if_small(pick_sets(picks)), ["k", "value"]).select("case_id", "account").distinct()
 
 
+def _settled(starts: DataFrame, shares: DataFrame) -> DataFrame:
+    """(walk, account, now): the solution for every walk of starts (walk, account, start).
+
+    shares (account, other, share) holds each neighbour's part in an account's damped average.
+    """
+    zero = F.lit(0.0)
+    state = starts.select("walk", "account", F.col("start").alias("now"), zero.alias("before"), "start")
+    weight = 1 / (1 - FOLLOW**2 / 2)
+    while True:
+        flow = (F.col("share") * F.col("given")).alias("flow")
+        spread = state.select("walk", F.col("account").alias("other"), F.col("now").alias("given")).join(shares, "other")
+        parts = state.withColumn("flow", zero).unionByName(
+            spread.select("walk", "account", zero.alias("now"), zero.alias("before"), zero.alias("start"), flow)
+        )
+        reached = cut_lineage(parts.groupBy("walk", "account").agg(*(F.sum(c).alias(c) for c in ("now", "before", "start", "flow"))))
+        target = F.col("flow") + F.col("start")
+        allowed = F.greatest((1 - FOLLOW) * PRECISION * F.min("now"), SMALLEST * F.max("now"))
+        growing = F.bool_or((F.col("now") == 0) & (F.col("before") == 0))
+        if reached.groupBy("walk").agg(((F.max(F.abs(target - F.col("now"))) > allowed) | growing).alias("open")).where("open").isEmpty():
+            return reached.select("walk", "account", "now")
+        ahead = weight * (target - F.col("before")) + F.col("before")
+        state = reached.select("walk", "account", ahead.alias("now"), F.col("now").alias("before"), "start")
+        weight = 1 / (1 - FOLLOW**2 * weight / 4)
+
+
 def case_risk_rank(ledger: DataFrame, picks: DataFrame) -> DataFrame:
     """(case_id, account, score) for all accounts that transfers link with a case's parties.
 
@@ -41,34 +69,23 @@ def case_risk_rank(ledger: DataFrame, picks: DataFrame) -> DataFrame:
     ends = [F.struct(F.col(f"{a}_account").alias("account"), F.col(f"{b}_account").alias("other")) for a, b in (("sender", "receiver"), ("receiver", "sender"))]
     links = cut_lineage(moves.select("n", F.inline(F.array(*ends))).groupBy("account", "other").agg(F.sum("n").alias("n")))
     degrees = cut_lineage(links.groupBy("account").agg(F.sum("n").alias("degree")))
-    shares = cut_lineage(links.join(degrees, "account").select("account", F.col("other"), (FOLLOW * F.col("n") / F.col("degree")).alias("share")))
+    shares = cut_lineage(links.join(degrees, "account").select("account", "other", (FOLLOW * F.col("n") / F.col("degree")).alias("share")))
 
-    parties = cut_lineage(case_parties(ledger, picks).join(degrees, "account", "left"))
-    zero = F.lit(0.0)
-    start = (1 / F.col("degree")).alias("start")
-    state = parties.where("degree is not null").select("case_id", "account", start.alias("now"), zero.alias("before"), start)
-    weight = 1 / (1 - FOLLOW**2 / 2)
-    while True:
-        spread = state.select("case_id", F.col("account").alias("other"), F.col("now").alias("given")).join(shares, "other")
-        parts = state.withColumn("flow", zero).unionByName(
-            spread.select(
-                "case_id", "account", zero.alias("now"), zero.alias("before"), zero.alias("start"), (F.col("share") * F.col("given")).alias("flow")
-            )
-        )
-        columns = ("now", "before", "start", "flow")
-        reached = cut_lineage(parts.groupBy("case_id", "account").agg(*(F.sum(c).alias(c) for c in columns)))
-        change = F.abs(F.col("flow") + F.col("start") - F.col("now"))
-        allowed = F.greatest((1 - FOLLOW) * PRECISION * F.min("now"), SMALLEST * F.max("now"))
-        unsettled = reached.groupBy("case_id").agg(
-            (F.max(change) > allowed).alias("moving"), F.bool_or((F.col("now") == 0) & (F.col("before") == 0)).alias("growing")
-        )
-        if unsettled.where("moving or growing").isEmpty():
-            break
-        ahead = weight * (F.col("flow") + F.col("start") - F.col("before")) + F.col("before")
-        state = reached.select("case_id", "account", ahead.alias("now"), F.col("now").alias("before"), "start")
-        weight = 1 / (1 - FOLLOW**2 * weight / 4)
+    parties = case_parties(ledger, picks).groupBy("account").agg(F.sort_array(F.collect_list("case_id")).alias("cases"))
+    parties = cut_lineage(parties.join(degrees, "account", "left"))
+    linked = parties.where("degree is not null")
+    if linked.select("cases").distinct().count() > linked.select(F.explode("cases")).distinct().count():
+        # Hardly any parties are picked together: one walk a case is less work.
+        linked = linked.select("account", "degree", F.explode("cases").alias("case_id")).withColumn("cases", F.array("case_id"))
+    walks = cut_lineage(linked.select("cases").distinct().withColumn("walk", F.monotonically_increasing_id()))
+    starts = linked.join(walks, "cases").select("walk", "account", (1 / F.col("degree")).alias("start"))
 
-    visits = reached.join(degrees, "account").select("case_id", "account", F.greatest(F.col("now") * F.col("degree"), zero).alias("visits"))
-    visits = visits.unionByName(parties.where("degree is null").select("case_id", "account", F.lit(1.0).alias("visits")))
+    visits = (
+        _settled(starts, shares).join(degrees, "account").join(walks, "walk")
+        .select(F.explode("cases").alias("case_id"), "account", F.greatest(F.col("now") * F.col("degree"), F.lit(0.0)).alias("visits"))
+        .unionByName(parties.where("degree is null").select(F.explode("cases").alias("case_id"), "account", F.lit(1.0).alias("visits")))
+        .groupBy("case_id", "account").agg(F.sum("visits").alias("visits"))
+    )
+    visits = cut_lineage(visits)
     totals = visits.groupBy("case_id").agg(F.sum("visits").alias("total"))
-    return visits.join(F.broadcast(totals), "case_id").select("case_id", "account", (F.col("visits") / F.col("total")).alias("score"))
+    return visits.join(totals, "case_id").select("case_id", "account", (F.col("visits") / F.col("total")).alias("score"))
