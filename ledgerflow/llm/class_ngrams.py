@@ -2,14 +2,21 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class)
 
-Classes come from exchange clustering: one unit after another moves to the class that gains
-the training texts the most likelihood, until nothing moves. Units are the most frequent
-words and, for all rarer and unseen words, their endings; so every word has a class without
-a lookup, and clustering works on a table of fixed size at any corpus size.
-
-Word counts cover all training texts. Frequent words (a table of fixed size) are scored where
-the text is read. The rest is joined with the full count table, by words that are all rare, so
-no key is hot.
+Classes come from exchange clustering, in which words move to the class that gains the
+training texts the most likelihood. It has two steps:
+
+1. Units move one after another until nothing moves. Units are the most frequent words and,
+   for all others, their endings, so this step's table has a fixed size.
+2. Every training word moves by itself, all at once: Spark counts the classes before each
+   word, and the word joins the class whose words follow the same ones. A round never lowers
+   the likelihood. The classes before are then updated, and the step is repeated.
+
+As a previous word, a frequent word (a table of fixed size) has its class of the repetition
+before, and any other word that of its ending, so that texts can be read without a lookup.
+Words that the training texts lack also take the class of their ending.
+
+Word counts cover all training texts. Frequent words are scored where the text is read. The
+rest is joined with the table of all words, by words that are all rare, so no key is hot.
 """
 
 from __future__ import annotations
@@ -36,6 +43,9 @@ ADDED = 0.1
 TRANSITION_PRIOR = 10.0
 # Ends a text; no word holds a space.
 END = b" "
+# How often step 2 is done, and its rounds each time.
+REPETITIONS = 2
+ROUNDS = 5
 # Distinct words or pairs that a task holds before it passes them on.
 HELD = 1_000_000
 
@@ -72,7 +82,6 @@ class Lexicon:
         own = np.arange(min(UNIT_WORDS, len(words)))
         rest = [self.ending(word) for word in words[len(own) :]]
         self.unit_of = np.concatenate([own, np.array([*rest, -1], np.int64)])
-        self.end = int(self.units([END])[1][0])
 
     @staticmethod
     def ending(word: bytes) -> int:
@@ -93,11 +102,11 @@ def unit_pairs(docs: DataFrame, lexicon) -> DataFrame:
     size = UNIT_WORDS + ENDINGS
 
     def count(batches: Batches) -> Batches:
-        total = np.zeros(size * size, np.int64)
+        total, end = np.zeros(size * size, np.int64), lexicon.value.units([END])[1]
         for batch in batches:
             for text in batch.column(0):
                 _, units = lexicon.value.units(tokens(text.as_py()))
-                before = np.concatenate([[lexicon.value.end], units[:-1]])
+                before = np.concatenate([end, units[:-1]])
                 np.add.at(total, before * size + units, 1)
         pairs = np.flatnonzero(total)
         yield batch_of(pair=pairs, n=total[pairs])
@@ -153,61 +162,169 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 20
     return member
 
 
+class Histories:
+    """The class that each word has as a previous word."""
+
+    def __init__(self, lexicon: Lexicon, member: np.ndarray, frequent: np.ndarray):
+        """member: the class of each unit; frequent: that of each frequent word."""
+        self.lexicon, self.member = lexicon, member
+        self.frequent = np.append(frequent, 0)
+        self.end = self.of(*lexicon.units([END]))
+
+    def of(self, places: np.ndarray, units: np.ndarray) -> np.ndarray:
+        return np.where(places < 0, self.member[units], self.frequent[places])
+
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's place among the frequent words (-1: none), its unit and the class before it."""
+        places, units = self.lexicon.units(words)
+        return places, units, np.concatenate([self.end, self.of(places, units)[:-1]])
+
+
+def words_with_classes_before(docs: DataFrame, histories) -> DataFrame:
+    """(word, n, classes, counts): how often each word occurs, and after which classes.
+
+    Tasks count on their own first, so even the most frequent word brings each class once a task.
+    """
+
+    def count(batches: Batches) -> Batches:
+        known = histories.value.lexicon.index
+        total = np.zeros(len(known) * CLASSES, np.int64)
+        held: Counter[tuple[bytes, int]] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            words, classes = [word for word, _ in held], [c for _, c in held]
+            return batch_of(word=pa.array(words, pa.binary()), c=pa.array(classes, pa.int32()), n=pa.array(list(held.values()), pa.int64()))
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = tokens(text.as_py())
+                places, _, before = histories.value.read(words)
+                seen = places >= 0
+                np.add.at(total, places[seen] * CLASSES + before[seen], 1)
+                held.update((words[i], int(before[i])) for i in np.flatnonzero(~seen))
+                if len(held) > HELD // 4:
+                    yield rows()
+                    held.clear()
+        yield rows()
+        found, names = np.flatnonzero(total), pa.array(list(known), pa.binary())
+        for part in np.array_split(found, len(found) // 100_000 + 1):
+            yield batch_of(word=names.take(pa.array(part // CLASSES)), c=(part % CLASSES).astype(np.int32), n=total[part])
+
+    parts = map_batches(docs.select("text"), count, "word binary, c int, n bigint").repartition("word")
+    pairs = parts.groupBy("word", "c").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("c").alias("classes"), F.collect_list("n").alias("counts"))
+
+
+def best_classes(classes: pa.ListArray, counts: pa.ListArray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each word, and for each of its entries the class before and the count.
+
+    follow[a, b]: how often a word of class b follows one of class a. A word joins the class b
+    under which the classes before it are likeliest; of equal ones, the first.
+    """
+    shares = (follow.sum(1, keepdims=True) + ADDED) / (follow.sum() + ADDED * CLASSES)
+    likely = np.log((follow + ADDED * shares) / (follow.sum(0) + ADDED))
+    before, n = classes.flatten().to_numpy(), counts.flatten().to_numpy()
+    starts = classes.offsets.to_numpy()[:-1] - classes.offsets[0].as_py()
+    gains = np.add.reduceat(n[:, None] * likely[before], starts) if len(starts) else np.zeros((0, CLASSES))
+    return gains.argmax(1), before, n
+
+
+def moved(words: DataFrame, follow: np.ndarray) -> np.ndarray:
+    """One round: follow after every word has joined its best class."""
+
+    def count(batches: Batches) -> Batches:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 4096):
+                classes, counts = (batch.column(c).slice(i, 4096) for c in range(2))
+                best, before, n = best_classes(classes, counts, follow)
+                np.add.at(total, before * CLASSES + np.repeat(best, np.diff(classes.offsets.to_numpy())), n)
+        pairs = np.flatnonzero(total)
+        yield batch_of(pair=pairs, n=total[pairs])
+
+    # At most one row for each pair of classes.
+    sums = map_batches(words.select("classes", "counts"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    table, after = sums.toArrow(), np.zeros(CLASSES * CLASSES)
+    after[table["pair"].to_numpy()] = table["n"].to_numpy()
+    return after.reshape(CLASSES, CLASSES)
+
+
+def with_classes(words: DataFrame, follow: np.ndarray) -> DataFrame:
+    """(word, n, class) for every training word."""
+
+    def choose(batches: Batches) -> Batches:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 4096):
+                word, n, classes, counts = (batch.column(c).slice(i, 4096) for c in range(4))
+                yield pa.RecordBatch.from_arrays([word, n, pa.array(best_classes(classes, counts, follow)[0], pa.int32())], ["word", "n", "class"])
+
+    return map_batches(words.select("word", "n", "classes", "counts"), choose, "word binary, n bigint, class int")
+
+
 class ClassBigrams:
     """Frozen model: log10 probabilities of class transitions and the words' share of a class."""
 
-    def __init__(self, lexicon: Lexicon, pairs: np.ndarray, unit_words: np.ndarray, unit_tokens: np.ndarray):
-        """unit_words and unit_tokens: distinct training words and training tokens of each unit."""
-        self.lexicon = lexicon
-        self.member = exchange_classes(pairs)
-        one_hot = np.eye(CLASSES)[self.member]
-        follow = one_hot.T @ pairs @ one_hot
+    def __init__(self, histories: Histories, frequent: np.ndarray, follow: np.ndarray, words: np.ndarray):
+        """frequent: the class of each frequent word; words: distinct training words of each class."""
+        self.histories, self.classes = histories, np.append(frequent, 0)
         share = (follow.sum(0) + ADDED) / (follow.sum() + ADDED * CLASSES)
-        self.transition = np.log10(
-            (follow + TRANSITION_PRIOR * share) / (follow.sum(1, keepdims=True) + TRANSITION_PRIOR)
-        )
+        transition = (follow + TRANSITION_PRIOR * share) / (follow.sum(1, keepdims=True) + TRANSITION_PRIOR)
         # Each class keeps room for one unseen word.
-        words, total = np.bincount(self.member, unit_words, CLASSES), np.bincount(self.member, unit_tokens, CLASSES)
-        self.class_total = np.log10(total + ADDED * (words + 1))
-        self.log_counts = np.log10(lexicon.counts + ADDED)
+        self.steps = np.log10(transition) - np.log10(follow.sum(0) + ADDED * (words + 1))
+        self.log_counts = np.log10(histories.lexicon.counts + ADDED)
 
     def partial(self, words: list[bytes]) -> tuple[float, float, int, Counter]:
-        """(summed log10 counts of frequent words, the model's other terms, frequent words, rest)."""
-        places, units = self.lexicon.units(words)
-        classes = self.member[units]
-        before = np.concatenate([[self.member[self.lexicon.end]], classes[:-1]])
+        """(log10 counts of frequent words, the model's other terms for them, their number, rest).
+
+        rest counts the other words by (word, class before, class if unseen).
+        """
+        places, units, before = self.histories.read(words)
         known = places >= 0
-        rest = Counter(words[i] for i in np.flatnonzero(~known))
-        terms = self.transition[before, classes].sum() - self.class_total[classes].sum()
+        unseen = self.histories.member[units]
+        rest = Counter((words[i], int(before[i]), int(unseen[i])) for i in np.flatnonzero(~known))
+        terms = self.steps[before[known], self.classes[places[known]]].sum()
         return float(self.log_counts[places[known]].sum()), float(terms), int(known.sum()), rest
 
 
-def trained(training: DataFrame, counts: DataFrame) -> ClassBigrams:
-    """The model of the training texts (text as bytes) and their word counts."""
+def trained(training: DataFrame, counts: DataFrame) -> tuple[ClassBigrams, DataFrame]:
+    """The model of the training texts (text as bytes), and (word, n, class) of all their words."""
     # At most FREQUENT_WORDS rows.
     frequent = most_frequent(counts, FREQUENT_WORDS).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     lexicon = Lexicon(frequent["word"].to_pylist(), frequent["n"].to_numpy())
-    spark, size = training.sparkSession, UNIT_WORDS + ENDINGS
+    context, size = training.sparkSession.sparkContext, UNIT_WORDS + ENDINGS
     # At most one row for each pair of units.
-    table = unit_pairs(training, spark.sparkContext.broadcast(lexicon)).toArrow()
+    table = unit_pairs(training, context.broadcast(lexicon)).toArrow()
     pairs = np.zeros(size * size)
     pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    unit = UNIT_WORDS + F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
-    short = F.octet_length("word") < ENDING_BYTES
-    unit = F.when(short, UNIT_WORDS + F.crc32("word") % ENDINGS).otherwise(unit)
-    by_unit = counts.groupBy(unit.alias("unit")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).toPandas()
-    words, total = np.zeros(size), np.zeros(size)
-    words[by_unit["unit"]], total[by_unit["unit"]] = by_unit["words"], by_unit["n"]
-    own = frequent.slice(0, UNIT_WORDS)
-    for i, (word, n) in enumerate(zip(own["word"].to_pylist(), own["n"].to_pylist())):
-        ending = Lexicon.ending(word)
-        words[ending] -= 1
-        total[ending] -= n
-        words[i], total[i] = 1, n
-    return ClassBigrams(lexicon, pairs.reshape(size, size), words, total)
-
-
-SCORED = "row bigint, doc_id bigint, n_tokens bigint, known bigint, logs double, terms double, word binary, n bigint"
+    pairs = pairs.reshape(size, size)
+    member = exchange_classes(pairs)
+    one_hot = np.eye(CLASSES)[member]
+    follow, classes = one_hot.T @ pairs @ one_hot, member[lexicon.unit_of[:-1]]
+    for _ in range(REPETITIONS):
+        histories = Histories(lexicon, member, classes)
+        words = cut_lineage(words_with_classes_before(training, context.broadcast(histories)))
+        for _ in range(ROUNDS):
+            before, follow = follow, moved(words, follow)
+        classed = cut_lineage(with_classes(words, before))
+        # The same words as above: all that occur as often as the rarest of them.
+        least = min(frequent["n"].to_pylist(), default=None)
+        found = classed.where(F.col("n") >= F.lit(least)).toArrow()
+        place = {word: c for word, c in zip(found["word"].to_pylist(), found["class"].to_pylist())}
+        classes = np.array([place[word] for word in lexicon.index], np.int64)
+    sizes = classed.groupBy("class").count().toPandas()
+    distinct = np.zeros(CLASSES)
+    distinct[sizes["class"]] = sizes["count"]
+    return ClassBigrams(histories, classes, follow, distinct), classed
+
+
+_SCORED = {
+    "row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(),
+    "terms": pa.float64(), "word": pa.binary(), "before": pa.int32(), "unseen": pa.int32(), "n": pa.int64(),
+}
+SCORED = (
+    "row bigint, doc_id bigint, n_tokens bigint, known bigint, logs double, terms double, "
+    "word binary, before int, unseen int, n bigint"
+)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -217,9 +334,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Both scores are log10 probabilities of the text with its end: base_score from single
     word counts, score from the class bigrams. Without training texts both are null.
     """
-    counts = cut_lineage(word_counts(training))
+    spark, counts = docs.sparkSession, cut_lineage(word_counts(training))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    model = docs.sparkSession.sparkContext.broadcast(trained(training, counts) if totals["words"] else None)
+    found, classed = trained(training, counts) if totals["words"] else (None, counts.withColumn("class", F.lit(0)))
+    model = spark.sparkContext.broadcast(found)
+    steps = found.steps if found else np.zeros((CLASSES, CLASSES))
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
@@ -234,21 +353,26 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     # The text's own figures ride on its first rare word, or on a word of their
                     # own that matches none, as it holds a space.
                     first = (len(words), known, logs, terms)
-                    for word, n in rest.items() or [(b" %d" % row, 0)]:
-                        out.append((row, doc_id, *first, word, n))
+                    for key, n in rest.items() or [((b" %d" % row, 0, 0), 0)]:
+                        out.append((row, doc_id, *first, *key, n))
                         first = (0, 0, 0.0, 0.0)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _SCORED)], names=_NAMES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _SCORED.values())], names=list(_SCORED))
 
     partial = map_batches(docs.select("row", "doc_id", "text"), score, SCORED)
+    # One row for each pair of classes.
+    step_rows = [(a, b, float(steps[a, b])) for a in range(CLASSES) for b in range(CLASSES)]
+    step_table = F.broadcast(spark.createDataFrame(step_rows, "before int, class int, step double"))
     seen = F.coalesce("count", F.lit(0))
     sums = (
-        partial.join(counts.withColumnRenamed("n", "count"), "word", "left")
+        partial.join(classed.withColumnsRenamed({"n": "count", "class": "own"}), "word", "left")
+        .withColumn("class", F.coalesce("own", "unseen"))
+        .join(step_table, ["before", "class"])
         .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
             F.sum(F.col("logs") + F.col("n") * F.log10(seen + ADDED)).alias("logs"),
-            F.sum("terms").alias("terms"),
+            F.sum(F.col("terms") + F.col("n") * F.col("step")).alias("terms"),
         )
     )
     trained_on = F.lit(totals["tokens"]).cast("long")
@@ -261,10 +385,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-_SCORED = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int64()]
-_NAMES = ["row", "doc_id", "n_tokens", "known", "logs", "terms", "word", "n"]
-
-
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of the documents table; a tenth of it is held out from training."""
     held_out = hashed_fold("doc_id", TRAINING_FOLDS) == 0
