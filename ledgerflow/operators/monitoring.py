@@ -1,4 +1,4 @@
-"""Account monitoring over the whole ledger: bursts of activity and concentrated spending."""
+"""Account monitoring over the whole ledger: bursts, concentrated spending, money passed on, and all of it by account."""
 
 from __future__ import annotations
 
@@ -107,3 +107,30 @@ def pass_through_accounts(ledger: DataFrame) -> DataFrame:
     )
     share = F.col("passed_on").cast("double") / F.col("total_received").cast("double")
     return totals.where("total_received > 0").withColumn("share", share)
+
+
+def risk_report(ledger: DataFrame, bursts: DataFrame, shares: DataFrame, passed_on: DataFrame, trips: DataFrame) -> DataFrame:
+    """(account, burst_days, top1_share, passed_on_share, round_trips) for every account of the ledger.
+
+    The other inputs are the results of velocity_alerts, counterparty_concentration,
+    pass_through_accounts and round_trips. Where an account has no row in one, its count is 0 or
+    its share null. All figures meet in one grouping by account, which sums a hub's in parts.
+    """
+    figures = {"burst_days": "bigint", "top1_share": "double", "passed_on_share": "double", "round_trips": "bigint"}
+
+    def part(rows: DataFrame, **given) -> DataFrame:
+        return rows.select("account", *(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in figures.items()))
+
+    accounts = ledger.select(F.explode(F.array("sender_account", "receiver_account")).alias("account")).where("account is not null")
+    in_trips = trips.select(F.explode(F.array("account_a", "account_b", "account_c")).alias("account"))
+    parts = (
+        part(accounts)
+        .unionByName(part(bursts.where("burst"), burst_days=F.lit(1)))
+        .unionByName(part(shares, top1_share=F.col("top1_share")))
+        .unionByName(part(passed_on, passed_on_share=F.col("share")))
+        .unionByName(part(in_trips, round_trips=F.lit(1)))
+    )
+    return parts.groupBy("account").agg(
+        F.coalesce(F.sum("burst_days"), F.lit(0)).alias("burst_days"), F.max("top1_share").alias("top1_share"),
+        F.max("passed_on_share").alias("passed_on_share"), F.coalesce(F.sum("round_trips"), F.lit(0)).alias("round_trips"),
+    )

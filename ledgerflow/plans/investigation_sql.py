@@ -97,3 +97,33 @@ WITH activity AS (
 SELECT account, min(ts) AS started, max(ts) AS ended, count(*) AS transfers, coalesce(sum(amount), 0) AS amount
 FROM numbered GROUP BY account, number
 """
+
+ACCOUNT_RISK_REPORT = f"""
+WITH trips AS ({ROUND_TRIPS}), passed AS ({PASS_THROUGH_ACCOUNTS}), sides AS (
+  SELECT row_ord, ts::DATE AS day, amount, unnest(list_distinct([sender_account, receiver_account])) AS account FROM transfers
+), daily AS (
+  SELECT account, day, count(*) AS transfers, coalesce(sum(amount), 0) AS amount
+  FROM sides WHERE day IS NOT NULL AND account IS NOT NULL GROUP BY ALL
+), baselines AS (
+  SELECT *, least(30, day - min(day) OVER (PARTITION BY account)) AS days,
+         coalesce(sum(transfers) OVER w, 0) AS past_transfers, coalesce(sum(amount) OVER w, 0) AS past_amount
+  FROM daily WINDOW w AS (PARTITION BY account ORDER BY day RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), bursts AS (
+  SELECT account, count(*) AS n FROM baselines
+  WHERE days > 0 AND transfers >= 3 AND (transfers * days > 3 * past_transfers OR amount * days > 3 * past_amount)
+  GROUP BY account
+), sent AS (
+  SELECT sender_account AS account, receiver_account AS other, sum(amount) AS amount
+  FROM transfers WHERE amount > 0 AND sender_account IS NOT NULL GROUP BY ALL
+), shares AS (
+  SELECT account, coalesce(max(amount) FILTER (other IS NOT NULL), 0)::DOUBLE / sum(amount)::DOUBLE AS top1_share
+  FROM sent GROUP BY account
+), looped AS (
+  SELECT unnest([account_a, account_b, account_c]) AS account FROM trips
+), loops AS (
+  SELECT account, count(*) AS n FROM looped GROUP BY account
+)
+SELECT a.account, coalesce(b.n, 0) AS burst_days, s.top1_share, p.share AS passed_on_share, coalesce(l.n, 0) AS round_trips
+FROM (SELECT DISTINCT account FROM sides WHERE account IS NOT NULL) a
+LEFT JOIN bursts b USING (account) LEFT JOIN shares s USING (account) LEFT JOIN passed p USING (account) LEFT JOIN loops l USING (account)
+"""
