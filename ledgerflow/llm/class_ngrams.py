@@ -23,9 +23,11 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,10 @@ END = b" "
 # How often step 2 is done, and its rounds each time.
 REPETITIONS = 2
 ROUNDS = 5
-# Distinct words or pairs that a task holds before it passes them on.
+# Distinct words that a task holds before it passes them on.
 HELD = 1_000_000
+# Words of several texts that are looked up at once; a longer text is looked up by itself.
+TOGETHER = 100_000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -56,6 +60,18 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
+def joined_tokens(batches: Batches) -> Iterator[list[bytes]]:
+    """The tokens of all texts in lists of whole texts; END stands before each text but a list's first."""
+    held: list[bytes] = []
+    for batch in batches:
+        for text in batch.column(0):
+            held += tokens(text.as_py())
+            if len(held) > TOGETHER:
+                yield held
+                held = []
+    yield held
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all rows of docs (text as bytes); every text adds one END."""
 
@@ -103,11 +119,10 @@ def unit_pairs(docs: DataFrame, lexicon) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         total, end = np.zeros(size * size, np.int64), lexicon.value.units([END])[1]
-        for batch in batches:
-            for text in batch.column(0):
-                _, units = lexicon.value.units(tokens(text.as_py()))
-                before = np.concatenate([end, units[:-1]])
-                np.add.at(total, before * size + units, 1)
+        for words in joined_tokens(batches):
+            _, units = lexicon.value.units(words)
+            before = np.concatenate([end, units[:-1]])[: len(units)]
+            np.add.at(total, before * size + units, 1)
         pairs = np.flatnonzero(total)
         yield batch_of(pair=pairs, n=total[pairs])
 
@@ -177,42 +192,32 @@ class Histories:
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's place among the frequent words (-1: none), its unit and the class before it."""
         places, units = self.lexicon.units(words)
-        return places, units, np.concatenate([self.end, self.of(places, units)[:-1]])
+        return places, units, np.concatenate([self.end, self.of(places, units)[:-1]])[: len(words)]
 
 
 def words_with_classes_before(docs: DataFrame, histories) -> DataFrame:
     """(word, n, classes, counts): how often each word occurs, and after which classes.
 
-    Tasks count on their own first, so even the most frequent word brings each class once a task.
+    Tasks count frequent words on their own first, so each brings a class once a task.
     """
 
     def count(batches: Batches) -> Batches:
         known = histories.value.lexicon.index
         total = np.zeros(len(known) * CLASSES, np.int64)
-        held: Counter[tuple[bytes, int]] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words, classes = [word for word, _ in held], [c for _, c in held]
-            return batch_of(word=pa.array(words, pa.binary()), c=pa.array(classes, pa.int32()), n=pa.array(list(held.values()), pa.int64()))
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                places, _, before = histories.value.read(words)
-                seen = places >= 0
-                np.add.at(total, places[seen] * CLASSES + before[seen], 1)
-                held.update((words[i], int(before[i])) for i in np.flatnonzero(~seen))
-                if len(held) > HELD // 4:
-                    yield rows()
-                    held.clear()
-        yield rows()
+        for words in joined_tokens(batches):
+            places, _, before = histories.value.read(words)
+            seen = places >= 0
+            np.add.at(total, places[seen] * CLASSES + before[seen], 1)
+            rare = np.flatnonzero(~seen)
+            yield batch_of(word=pa.array([words[i] for i in rare], pa.binary()), c=before[rare].astype(np.int32), n=np.ones(len(rare), np.int64))
         found, names = np.flatnonzero(total), pa.array(list(known), pa.binary())
         for part in np.array_split(found, len(found) // 100_000 + 1):
             yield batch_of(word=names.take(pa.array(part // CLASSES)), c=(part % CLASSES).astype(np.int32), n=total[part])
 
     parts = map_batches(docs.select("text"), count, "word binary, c int, n bigint").repartition("word")
     pairs = parts.groupBy("word", "c").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("c").alias("classes"), F.collect_list("n").alias("counts"))
+    entries = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("c", "n"))).alias("entries"))
+    return entries.select("word", "n", F.col("entries.c").alias("classes"), F.col("entries.n").alias("counts"))
 
 
 def best_classes(classes: pa.ListArray, counts: pa.ListArray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -229,21 +234,30 @@ def best_classes(classes: pa.ListArray, counts: pa.ListArray, follow: np.ndarray
     return gains.argmax(1), before, n
 
 
-def moved(words: DataFrame, follow: np.ndarray) -> np.ndarray:
+def distinct_histories(words: DataFrame) -> DataFrame:
+    """(classes, counts, words): words that follow the same classes equally often move as one.
+
+    Most words are so rare that they share this with many others.
+    """
+    return words.groupBy("classes", "counts").agg(F.count(F.lit(1)).alias("words"))
+
+
+def moved(histories: DataFrame, follow: np.ndarray) -> np.ndarray:
     """One round: follow after every word has joined its best class."""
 
     def count(batches: Batches) -> Batches:
         total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
             for i in range(0, batch.num_rows, 4096):
-                classes, counts = (batch.column(c).slice(i, 4096) for c in range(2))
+                classes, counts, words = (batch.column(c).slice(i, 4096) for c in range(3))
                 best, before, n = best_classes(classes, counts, follow)
-                np.add.at(total, before * CLASSES + np.repeat(best, np.diff(classes.offsets.to_numpy())), n)
+                sizes = np.diff(classes.offsets.to_numpy())
+                np.add.at(total, before * CLASSES + np.repeat(best, sizes), n * np.repeat(words.to_numpy(), sizes))
         pairs = np.flatnonzero(total)
         yield batch_of(pair=pairs, n=total[pairs])
 
     # At most one row for each pair of classes.
-    sums = map_batches(words.select("classes", "counts"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    sums = map_batches(histories.select("classes", "counts", "words"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     table, after = sums.toArrow(), np.zeros(CLASSES * CLASSES)
     after[table["pair"].to_numpy()] = table["n"].to_numpy()
     return after.reshape(CLASSES, CLASSES)
@@ -273,17 +287,19 @@ class ClassBigrams:
         self.steps = np.log10(transition) - np.log10(follow.sum(0) + ADDED * (words + 1))
         self.log_counts = np.log10(histories.lexicon.counts + ADDED)
 
-    def partial(self, words: list[bytes]) -> tuple[float, float, int, Counter]:
-        """(log10 counts of frequent words, the model's other terms for them, their number, rest).
+    def partial(self, words: list[bytes], text: np.ndarray, texts: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """What frequent words add to each text, and the other words.
 
-        rest counts the other words by (word, class before, class if unseen).
+        text: the number of each word's text. Returns (number of frequent words, log10 of their
+        counts, the model's other terms) by text, and (place in words, class before, class if
+        unseen) of every other word.
         """
         places, units, before = self.histories.read(words)
-        known = places >= 0
-        unseen = self.histories.member[units]
-        rest = Counter((words[i], int(before[i]), int(unseen[i])) for i in np.flatnonzero(~known))
-        terms = self.steps[before[known], self.classes[places[known]]].sum()
-        return float(self.log_counts[places[known]].sum()), float(terms), int(known.sum()), rest
+        known, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        own, place = text[known], places[known]
+        logs = np.bincount(own, self.log_counts[place], texts)
+        terms = np.bincount(own, self.steps[before[known], self.classes[place]], texts)
+        return (np.bincount(own, minlength=texts), logs, terms), (rare, before[rare], self.histories.member[units[rare]])
 
 
 def trained(training: DataFrame, counts: DataFrame) -> tuple[ClassBigrams, DataFrame]:
@@ -303,8 +319,9 @@ def trained(training: DataFrame, counts: DataFrame) -> tuple[ClassBigrams, DataF
     for _ in range(REPETITIONS):
         histories = Histories(lexicon, member, classes)
         words = cut_lineage(words_with_classes_before(training, context.broadcast(histories)))
+        alike = cut_lineage(distinct_histories(words))
         for _ in range(ROUNDS):
-            before, follow = follow, moved(words, follow)
+            before, follow = follow, moved(alike, follow)
         classed = cut_lineage(with_classes(words, before))
         # The same words as above: all that occur as often as the rarest of them.
         least = min(frequent["n"].to_pylist(), default=None)
@@ -317,10 +334,6 @@ def trained(training: DataFrame, counts: DataFrame) -> tuple[ClassBigrams, DataF
     return ClassBigrams(histories, classes, follow, distinct), classed
 
 
-_SCORED = {
-    "row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(),
-    "terms": pa.float64(), "word": pa.binary(), "before": pa.int32(), "unseen": pa.int32(), "n": pa.int64(),
-}
 SCORED = (
     "row bigint, doc_id bigint, n_tokens bigint, known bigint, logs double, terms double, "
     "word binary, before int, unseen int, n bigint"
@@ -340,23 +353,39 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = spark.sparkContext.broadcast(found)
     steps = found.steps if found else np.zeros((CLASSES, CLASSES))
 
+    def scored(rows: list[int], ids: list, texts: list[bytes]) -> Batches:
+        parts = [tokens(text) for text in texts]
+        sizes = np.array(list(map(len, parts)))
+        text = np.repeat(np.arange(len(parts)), sizes)
+        words = [word for part in parts for word in part]
+        if model.value is None:
+            figures, rest = [np.zeros(len(parts))] * 3, [np.zeros(0, np.int64)] * 3
+        else:
+            figures, rest = model.value.partial(words, text, len(parts))
+        rare, before, unseen = rest
+
+        def batch(of: np.ndarray, words: list[bytes], figures, before, unseen, n: int) -> pa.RecordBatch:
+            size, known, logs, terms = figures
+            return batch_of(
+                row=np.array(rows, np.int64)[of], doc_id=pa.array(ids, pa.int64()).take(pa.array(of)), n_tokens=size,
+                known=known.astype(np.int64), logs=logs, terms=terms, word=pa.array(words, pa.binary()),
+                before=before.astype(np.int32), unseen=unseen.astype(np.int32), n=np.full(len(of), n, np.int64),
+            )
+
+        # A text's own figures ride on a word that matches none, as it holds a space.
+        every, none, zeros = np.arange(len(parts)), np.zeros(len(parts)), np.zeros(len(rare))
+        yield batch(every, [b" %d" % row for row in rows], (sizes, *figures), none, none, 0)
+        yield batch(text[rare], [words[i] for i in rare], (zeros.astype(np.int64), zeros, zeros, zeros), before, unseen, 1)
+
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                out: list[tuple] = []
-                for row, doc_id, text in zip(*(batch.column(c).slice(i, 256).to_pylist() for c in range(3))):
-                    words = tokens(text)
-                    if model.value is None:
-                        logs, terms, known, rest = 0.0, 0.0, 0, Counter()
-                    else:
-                        logs, terms, known, rest = model.value.partial(words)
-                    # The text's own figures ride on its first rare word, or on a word of their
-                    # own that matches none, as it holds a space.
-                    first = (len(words), known, logs, terms)
-                    for key, n in rest.items() or [((b" %d" % row, 0, 0), 0)]:
-                        out.append((row, doc_id, *first, *key, n))
-                        first = (0, 0, 0.0, 0.0)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _SCORED.values())], names=list(_SCORED))
+            start, length = 0, 0
+            sizes = pc.binary_length(batch.column(2)).to_pylist()
+            for end, size in enumerate(sizes, 1):
+                length += size
+                if length > TOGETHER * 5 or end == len(sizes):
+                    yield from scored(*(batch.column(c).slice(start, end - start).to_pylist() for c in range(3)))
+                    start, length = end, 0
 
     partial = map_batches(docs.select("row", "doc_id", "text"), score, SCORED)
     # One row for each pair of classes.

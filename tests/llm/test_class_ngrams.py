@@ -68,7 +68,7 @@ def test_rounds_never_lower_the_likelihood(spark):
     lexicon = cn.Lexicon([], cn.np.zeros(0))
     member = cn.np.arange(cn.UNIT_WORDS + cn.ENDINGS) % cn.CLASSES
     histories = spark.sparkContext.broadcast(cn.Histories(lexicon, member, cn.np.zeros(0, int)))
-    words = cn.words_with_classes_before(training, histories).cache()
+    words = cn.distinct_histories(cn.words_with_classes_before(training, histories)).cache()
 
     def gain(follow):
         return sum(n * math.log(n / follow[:, b].sum()) for (_, b), n in cn.np.ndenumerate(follow) if n)
