@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A table with keys is written whole once in so many batches, and by changed rows in between.
+# A table is written whole once in so many batches, and by new or changed rows in between, so
+# that readers never open more folders than this.
 WHOLE_EVERY = 20
 COMMIT = "batch_id long, folder string, whole boolean"
 
@@ -62,9 +63,10 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch: new rows, or with keys the rows of new and changed keys."""
         rows = rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
-        whole = bool(self.keys) and batch_id > 0 and batch_id % WHOLE_EVERY == 0
+        whole = batch_id > 0 and batch_id % WHOLE_EVERY == 0
         if whole:
-            rows = self._newest(self._rows(self._commits().where(F.col("batch_id") < batch_id)).unionByName(rows))
+            rows = self._rows(self._commits().where(F.col("batch_id") < batch_id)).unionByName(rows)
+            rows = self._newest(rows) if self.keys else rows
         folder = f"batches/{batch_id}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{folder}")
         self.spark.createDataFrame([(batch_id, folder, whole)], COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")

@@ -75,3 +75,17 @@ def test_hub_rows_are_split(spark):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+def test_table_without_keys_keeps_all_rows_in_few_folders(spark, scratch, monkeypatch):
+    from ledgerflow.streaming import versioned
+
+    monkeypatch.setattr(versioned, "WHOLE_EVERY", 3)
+    schema = spark.createDataFrame([(1,)], "n long").schema
+    table = versioned.BatchTable(spark, scratch, schema)
+    for batch in (0, 1, 2, 3, 3, 4):
+        table.write(spark.createDataFrame([(batch,), (7,)], schema), batch)
+    assert spark_rows(table.latest()) == {(0,): 1, (1,): 1, (2,): 1, (3,): 1, (4,): 1, (7,): 5}
+    assert spark_rows(table.before(3)) == {(0,): 1, (1,): 1, (2,): 1, (7,): 3}
+    # Batch 3 was written whole, so the older folders are no longer read.
+    assert {path.split("/batches/")[1][0] for path in table.latest().inputFiles()} == {"3", "4"}
