@@ -1,6 +1,6 @@
 """Mix sources to target weights by hash thresholds, without sorting documents.
 
-Every document has a fixed position in its source: a hash of its id. A source's target is
+Every document has a fixed position in its source: a hash of its id and text. A source's target is
 met by taking all documents a whole number of times, and those below a hash threshold once
 more. The threshold is found by nested histograms: words are summed by source and hash
 bucket, the bucket in which the budget runs out is split into finer buckets, and so on
@@ -29,7 +29,7 @@ def word_count(column: str = "text") -> Column:
 
 
 def _position() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
 
 
 def _targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -72,7 +72,7 @@ def mixing_plan(
 
     sizes: (source, size, position). Sources in code-point order, null last, take the
     weights in turn. The words taken differ from the target by at most half of one
-    document (or of one group of rows that share an id).
+    document (or of one group of rows that share both id and text).
     """
     targets = _targets(sizes, weights, max_repeats)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -91,7 +91,7 @@ def mixing_plan(
             sizes.join(s, F.col("source").eqNullSafe(F.col("s")))
             .where(F.shiftright("position", above) == F.shiftright("threshold", above))
             .groupBy("s", bucket.alias("bucket"), "budget")
-            .agg(F.sum("size").alias("words"), F.count_distinct("position").alias("documents"))
+            .agg(F.sum("size").alias("words"), (F.min("position") == F.max("position")).alias("single"))
         )
         # At most 2^LEVEL_BITS buckets per source reach this window.
         upto = Window.partitionBy("s").orderBy("bucket")
@@ -99,11 +99,11 @@ def mixing_plan(
             sums.withColumn("upto", F.sum("words").over(upto))
             .where(F.col("upto") > F.col("budget"))
             .groupBy("s")
-            .agg(F.min_by(F.struct("bucket", "words", "upto", "documents"), "bucket").alias("edge"))
+            .agg(F.min_by(F.struct("bucket", "words", "upto", "single"), "bucket").alias("edge"))
         )
         before = F.col("edge.upto") - F.col("edge.words")
         left = F.col("budget") - before
-        done = (F.col("edge.documents") == 1) | F.lit(shift == 0)
+        done = F.col("edge.single") | F.lit(shift == 0)
         closer = done & (2 * left >= F.col("edge.words"))
         start = F.shiftleft(F.col("edge.bucket") + closer.cast("long"), shift)
         state = cut_lineage(
