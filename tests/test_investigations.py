@@ -73,6 +73,15 @@ def test_trail_matches_plain_search(spark, monkeypatch, broadcast_rows):
     assert found.count() == len(want) and max(want.values()) > 4
 
 
+def test_trail_ships_nothing_but_picks(spark, monkeypatch):
+    """What money has reached grows with the ledger, so it must not be gathered for every task."""
+    shipped = []
+    monkeypatch.setattr(F, "broadcast", lambda df: shipped.append(df.count()) or df)
+    picks = spark.createDataFrame([(1, "account", "A1"), (2, "account", "A0")], "case_id bigint, kind string, value string")
+    assert trails.money_trail(ledger_of(spark, random_moves(500, 15, 0.05, days=12)), picks).count() > 100
+    assert max(shipped) <= 2
+
+
 def test_round_trips_match_triple_loop(spark):
     moves = random_moves(700, 15, 0.3)
     usable, sent = [m for m in moves if m[1] and m[2] > 0 and m[3] and m[4] and m[3] != m[4]], defaultdict(list)
