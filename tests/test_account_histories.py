@@ -75,6 +75,17 @@ def test_closeness_matches_dense_solution(spark, small_world):
     assert set(found) == {1, 2, 3}
 
 
+def test_walks_share_rows(spark, monkeypatch):
+    """Three walks over one chain of ten accounts keep ten rows, not thirty."""
+    sizes, keep = [], closeness.cut_lineage
+    monkeypatch.setattr(closeness, "cut_lineage", lambda df: sizes.append(df.count() if any(c.startswith("now") for c in df.columns) else 0) or keep(df))
+    rows = [(f"k{i}", f"k{i + 1}", None, None, None, None) for i in range(9)]
+    roles = [f"{role}_{x} string" for x in ("account", "phone", "name") for role in ("sender", "receiver")]
+    picks = spark.createDataFrame([(i, "account", f"k{i}") for i in (1, 2, 3)], "case_id bigint, kind string, value string")
+    assert closeness.case_risk_rank(spark.createDataFrame(rows, ", ".join(roles)), picks).count() == 30
+    assert max(sizes) == 10
+
+
 def test_communities_match_plain_votes(spark, small_world):
     nodes = sorted({x for pair in small_world for x in pair if x})
     edges = sorted({tuple(sorted(pair)) for pair in small_world if all(pair)})
