@@ -86,6 +86,18 @@ def test_walks_share_rows(spark, monkeypatch):
     assert max(sizes) == 10
 
 
+def test_votes_stay_where_they_are(spark, monkeypatch):
+    """The rounds of a graph with few names shuffle nothing; with many names the result is the same."""
+    plans, keep = [], communities.cut_lineage
+    monkeypatch.setattr(communities, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    nodes = spark.createDataFrame([(f"n{i}",) for i in range(12)], "name string")
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + j}") for i in range(10) for j in (1, 2) if i % 5], "name_a string, name_b string")
+    found = {tuple(r) for r in communities.name_communities(nodes, edges, 3).collect()}
+    assert not any("Exchange hashpartitioning" in plan for plan in plans[-4:-1])
+    monkeypatch.setattr(communities, "MOST_SHIPPED", 0)
+    assert {tuple(r) for r in communities.name_communities(nodes, edges, 3).collect()} == found
+
+
 def test_communities_match_plain_votes(spark, small_world):
     nodes = sorted({x for pair in small_world for x in pair if x})
     edges = sorted({tuple(sorted(pair)) for pair in small_world if all(pair)})
