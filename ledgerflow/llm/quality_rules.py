@@ -2,9 +2,10 @@
 
 Each text gets counts (words, symbols, capitals, repeated lines and word windows). Fixed
 limits reject very short and very repetitive texts. The forest then looks for texts with
-unusual shares of symbols and capitals: random splits isolate them after few steps. Its threshold is
-calibrated on labelled rows, where losing a good document weighs as much as keeping
-``GOOD_WEIGHT`` bad ones.
+unusual shares of symbols and capitals: random splits isolate them after few steps. Its trees and
+its threshold come from all labelled rows, where losing a good document weighs as much as keeping
+``GOOD_WEIGHT`` bad ones. Shares are rounded down to a grid, so that Spark can count the labelled
+rows by cell and the table of cells stays small however many rows there are.
 """
 
 from __future__ import annotations
@@ -18,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import Batches, batch_of, map_batches, text_bytes
-from ledgerflow.session import ship_package_code
+from ledgerflow.session import cut_lineage, ship_package_code
 
-# Largest number of labelled rows that the forest is fitted and calibrated on.
-LABELLED_ROWS = 20_000
 TREES = 200
-TREE_ROWS = 256
+TREE_DEPTH = 8
 GOOD_WEIGHT = 10.0
 
 MIN_WORDS = 50
@@ -38,6 +37,8 @@ NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
 # above the second as equally odd, so that the forest's splits fall in between.
 SYMBOL_RANGE = (0.0, 0.1)
 CAPITAL_RANGE = (0.05, 0.3)
+# Steps of the grid within each range.
+STEPS = 256
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 COUNTS = ", ".join(f"{name} bigint" for name in STATISTICS)
@@ -72,38 +73,41 @@ def statistics(text: bytes) -> tuple[int, ...]:
 
 
 def shares(counts: np.ndarray) -> np.ndarray:
-    """Features of the forest: the shares of symbols and of capitals among the letters."""
+    """Features of the forest: the grid steps of the shares of symbols and of capitals among the letters."""
     chars = np.maximum(counts[:, 1], 1)
     return np.column_stack([
-        np.clip(counts[:, 2] / chars, *SYMBOL_RANGE), np.clip(counts[:, 5] / chars, *CAPITAL_RANGE)
+        np.floor((np.clip(counts[:, column] / chars, low, high) - low) / (high - low) * STEPS).astype(np.int64)
+        for column, (low, high) in ((2, SYMBOL_RANGE), (5, CAPITAL_RANGE))
     ])
 
 
 class IsolationForest:
-    """Random split trees; texts that are isolated after few splits score near 1."""
+    """Random split trees; texts that are isolated after few splits score near 1.
 
-    def __init__(self, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7):
+    Each tree splits all rows; times says how often each of them occurs.
+    """
+
+    def __init__(self, rows: np.ndarray, times: np.ndarray, trees: int = TREES, depth: int = TREE_DEPTH, seed: int = 7):
         rng = np.random.default_rng(seed)
-        size = min(tree_rows, len(rows))
-        self.depth = max(1, int(np.ceil(np.log2(max(size, 2)))))
-        self.scale = max(self._unsplit(size), 1e-9)
+        self.depth = depth
+        self.scale = max(self._unsplit(times.sum()), 1e-9)
         nodes = 2 ** (self.depth + 1)
         # Node i of a tree has the children 2i and 2i + 1; a leaf's split sends all rows left.
         self.feature = np.zeros((trees, nodes), np.int64)
         self.cut = np.full((trees, nodes), np.inf)
         self.length = np.zeros((trees, nodes))
         for tree in range(trees):
-            self._grow(rng, tree, 1, 0, rows[rng.choice(len(rows), size, replace=False)])
+            self._grow(rng, tree, 1, 0, rows, times)
 
     @staticmethod
     def _unsplit(n: int) -> float:
         """Mean path length of an unsuccessful search among n rows."""
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
-    def _grow(self, rng: np.random.Generator, tree: int, node: int, depth: int, rows: np.ndarray) -> None:
+    def _grow(self, rng: np.random.Generator, tree: int, node: int, depth: int, rows: np.ndarray, times: np.ndarray) -> None:
         spread = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 else []
         if depth == self.depth or len(spread) == 0:
-            end, length = node, depth + self._unsplit(len(rows))
+            end, length = node, depth + self._unsplit(times.sum())
             self.length[tree, end] = length
             while 2 * end < self.length.shape[1]:
                 end *= 2
@@ -114,8 +118,8 @@ class IsolationForest:
         cut = rng.uniform(low, high)
         self.feature[tree, node], self.cut[tree, node] = feature, cut
         left = rows[:, feature] <= cut
-        self._grow(rng, tree, 2 * node, depth + 1, rows[left])
-        self._grow(rng, tree, 2 * node + 1, depth + 1, rows[~left])
+        self._grow(rng, tree, 2 * node, depth + 1, rows[left], times[left])
+        self._grow(rng, tree, 2 * node + 1, depth + 1, rows[~left], times[~left])
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         total, every = np.zeros(len(rows)), np.arange(len(rows))
@@ -127,17 +131,17 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
-def calibrated(scores: np.ndarray, good: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
-    """The score above which rows are rejected, best for the labelled rows.
+def calibrated(scores: np.ndarray, n_good: np.ndarray, n_bad: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
+    """The score above which rows are rejected, best for the n_good and n_bad labelled rows of each score.
 
     Maximises the share of bad rows rejected less good_weight times the share of good
     ones; infinite if there are no bad rows or no limit gains anything.
     """
-    if good.all() or not good.any():
+    if not n_good.any() or not n_bad.any():
         return np.inf
     order = np.argsort(-scores, kind="stable")
-    ranked, is_good = scores[order], good[order]
-    gain = np.cumsum(~is_good) / (~good).sum() - good_weight * np.cumsum(is_good) / good.sum()
+    ranked = scores[order]
+    gain = np.cumsum(n_bad[order]) / n_bad.sum() - good_weight * np.cumsum(n_good[order]) / n_good.sum()
     last_of_ties = np.append(ranked[1:] != ranked[:-1], True)
     gain = np.where(last_of_ties, gain, -np.inf)
     best = int(np.argmax(gain))
@@ -178,35 +182,38 @@ def _verdicts(counts: np.ndarray, model) -> tuple[np.ndarray, np.ndarray, np.nda
     return failed, scores, failed | (scores > threshold)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS):
-    """(forest, threshold) from at most about labelled_rows rows, chosen by id hash.
+def fitted(counted: DataFrame, labels: DataFrame):
+    """(forest, threshold) from all labelled rows of counted, the result of measured.
 
     None if no labelled document passes the fixed limits.
     """
-    known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    share = min(1.0, labelled_rows / max(known.count(), 1))
-    chosen = (
-        known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-        .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    )
-    rows = measured(docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-    # At most labelled_rows short rows of numbers: the sample that the forest is fitted on.
-    sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", *STATISTICS).toPandas()
-    counts = sample[list(STATISTICS)].to_numpy(np.int64)
-    passed = ~_base_failed(counts)
-    if not passed.any():
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = np.column_stack([batch.column(name) for name in STATISTICS]).reshape(-1, len(STATISTICS))
+            passed = ~_base_failed(counts)
+            symbols, capitals = shares(counts[passed]).T
+            yield batch_of(doc_id=batch.column("doc_id").filter(pa.array(passed)), symbols=symbols, capitals=capitals)
+
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    placed = map_batches(counted, place, "doc_id bigint, symbols bigint, capitals bigint").join(known, "doc_id")
+    # One row per cell of the grid, at most (STEPS + 1)^2.
+    cells = placed.groupBy("symbols", "capitals").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    found = cells.orderBy("symbols", "capitals").toPandas().to_numpy(np.int64)
+    if not len(found):
         return None
-    features = shares(counts[passed])
-    forest = IsolationForest(features)
-    return forest, calibrated(forest.scores(features), sample["quality"].to_numpy()[passed] > 0)
+    features, n_good, n_bad = found[:, :2], found[:, 2], found[:, 3]
+    forest = IsolationForest(features, n_good + n_bad)
+    return forest, calibrated(forest.scores(features), n_good, n_bad)
 
 
-def judged(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, counts, base_failed, anomaly, kept) for every row of docs.
 
     Without usable labels only the fixed limits reject. Repeated rows are judged alike.
     """
-    model = fitted(docs, labels, labelled_rows)
+    counted = cut_lineage(measured(docs))
+    model = fitted(counted, labels)
 
     def judge(batches: Batches) -> Batches:
         for batch in batches:
@@ -217,12 +224,12 @@ def judged(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROW
                 base_failed=pa.array(failed), anomaly=scores, kept=pa.array(~rejected),
             )
 
-    return map_batches(measured(docs), judge, f"doc_id bigint, {COUNTS}, base_failed boolean, anomaly double, kept boolean")
+    return map_batches(counted, judge, f"doc_id bigint, {COUNTS}, base_failed boolean, anomaly double, kept boolean")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of docs that pass. Each row is judged by its own text, whatever its id."""
-    model = fitted(docs, labels)
+    model = fitted(measured(docs), labels)
     ship_package_code()
 
     def passes(texts: pa.Array) -> pa.Array:

@@ -221,6 +221,16 @@ def test_quality_rules(spark, docs, no_docs):
     assert quality_rules.judged(no_docs, rows).count() == 0
 
 
+def test_quality_limit_counts_every_labelled_row(spark):
+    """25,000 made-up rows of counts, more than a sample would hold: one of four odd kinds is bad throughout."""
+    kinds = spark.range(25_000).selectExpr("id as doc_id", "if(id % 100 = 0, 1 + id div 100 % 4, 0) as kind")
+    counted = kinds.selectExpr(
+        "doc_id", "100L as n_words", "1000L as word_chars", "kind * 20 as n_symbols", "0L as n_dup_lines", "0L as n_repeat_words", "0L as n_upper"
+    )
+    forest, _ = quality_rules.fitted(counted, kinds.selectExpr("doc_id", "int(kind != 4) as quality"))
+    assert forest.scale == forest._unsplit(25_000)
+
+
 def test_languages_are_told_apart(spark, docs, no_docs):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 40, "abcdefg" if i % 2 else "efghijk"), "xx" if i % 2 else "yy") for i in range(200)]
