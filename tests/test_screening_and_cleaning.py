@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerflow.functions.geometry import DECIMAL_NUMBER
 from ledgerflow.operators import connections, parties, screening
 from ledgerflow.plans import investigation_sql, investigations
@@ -102,6 +104,15 @@ def test_connections_match_plain_search(spark):
         assert all(a[4] == b[3] and a[1] < b[1] for a, b in zip(chain, chain[1:]))
 
 
+def test_connections_ship_nothing_but_picks(spark, monkeypatch):
+    """The accounts that money reaches grow with the ledger, so they must not be gathered for every task."""
+    shipped = []
+    monkeypatch.setattr(F, "broadcast", lambda df: shipped.append(df.count()) or df)
+    picks = spark.createDataFrame([(1, "account", "A1"), (1, "account", "A2")], "case_id bigint, kind string, value string")
+    assert connections.case_connections(ledger_of(spark, random_moves(500, 15, 0.05, days=12)), picks).count() == 2
+    assert max(shipped) <= 2
+
+
 def test_connections_without_picks(spark):
     none = spark.createDataFrame([], "case_id bigint, kind string, value string")
     assert connections.case_connections(ledger_of(spark, random_moves(20, 5, 0.1)), none).count() == 0
