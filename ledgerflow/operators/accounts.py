@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.labels import money_text
 from ledgerflow.operators.legs import RECEIVER, SENDER, account_legs
 from ledgerflow.operators.selection import involved_accounts
-from ledgerflow.session import cut_lineage, fits_broadcast
+from ledgerflow.session import cut_lineage, dealt, fits_broadcast
 
 TOTAL = "decimal(28,2)"
 
@@ -90,14 +90,15 @@ def branch_rollup(legs: DataFrame) -> DataFrame:
     Every account figure (totals, counts, first row per role and branch maps) can be
     rolled up from these groups, so the ledger is scanned and shuffled once. The pass
     over the legs groups by name and type as well, so its buffers are fixed-width and
-    it runs as a hash aggregate; the string picks run on that much smaller result.
+    it runs as a hash aggregate; the string picks run on that much smaller result, which
+    is dealt by account, so that rolling it up further moves nothing.
     """
     fine = legs.groupBy("account", "side", "counterparty_branch", "name", "account_type").agg(
         F.sum("amount").alias("_sum"),
         F.count(F.lit(1)).alias("_n"),
         F.min("row_ord").alias("_first"),
     )
-    return fine.groupBy("account", "side", "counterparty_branch").agg(
+    return fine.repartition("account").groupBy("account", "side", "counterparty_branch").agg(
         F.sum("_sum").cast(TOTAL).alias("_sum"),
         F.sum("_n").alias("_n"),
         F.min("_first").alias("_first"),
@@ -205,11 +206,12 @@ def account_summary(ledger: DataFrame, sel: DataFrame, with_text: bool = False)
     """Full-ledger summary of every account each case's selection touches.
 
     Figures come from one pass over the legs of the involved accounts (see
-    involved_legs), rolled up per account.
+    involved_legs), rolled up per account. An account's long branch texts are not moved for
+    each of its cases: the cases come to them, over all shuffle partitions.
     """
     involved, legs = involved_legs(ledger, sel)
     summary = summary_from_legs(legs, with_text).withColumn("_hit", F.lit(True))
-    out = involved.join(summary, "account", "left")
+    out = dealt(involved, "account").join(summary.hint("shuffle_hash"), "account", "left")
     unknown = F.col("_hit").isNull()
     zero = F.lit(0)
     return out.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.selection import active_cases, involved_accounts
+from ledgerflow.session import broadcast_if, fits_broadcast
 
 TOTAL = "decimal(28,2)"
 DIMENSIONS = ["purpose", "txn_type", "sender_name", "receiver_name"]
@@ -45,17 +46,18 @@ def unpivot_dimensions(df: DataFrame, keys: list[str]) -> DataFrame:
 def category_shares(df: DataFrame, keys: list[str]) -> DataFrame:
     """Row count and share per dimension value (null is a value), grouped by keys.
 
-    All four dimensions come from one scan. The per-group total is taken from the
-    counts of one dimension and joined back on (keys, dimension), so no window has to
-    hold a whole dimension in one task.
+    All four dimensions come from one scan. The per-group totals are joined back on
+    (keys, dimension), so no window has to hold a whole dimension in one task. They are
+    shipped to the counts if the groups, which are counted first, are few enough.
     """
+    small = not keys or fits_broadcast(df.select(*keys).distinct())
     counts = unpivot_dimensions(df, keys).groupBy(*keys, "dimension", "value").agg(
         F.count(F.lit(1)).alias("txn_count")
     )
     totals = (
         counts.groupBy(*keys, "dimension").agg(F.sum("txn_count").alias("_total"))
     )
-    return counts.join(totals, [*keys, "dimension"]).select(
+    return counts.join(broadcast_if(totals, small), [*keys, "dimension"]).select(
         *keys,
         "dimension",
         "value",

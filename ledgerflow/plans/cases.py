@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import labels
 from ledgerflow.operators import accounts, approx, candles, flows, geo, graph, metrics, selection
 from ledgerflow.operators.legs import RECEIVER, SENDER
-from ledgerflow.session import cut_lineage, work_path
+from ledgerflow.session import bucketed, cut_lineage, dealt, work_path
 from ledgerflow.sources.tables import read_ledger, read_picks
 
 SUMMARY_FIGURES = ["total_sent", "total_received", "count_received", "count_sent"]
@@ -109,7 +109,7 @@ def kpi_involved_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.category_shares(case_selection(spark, tables_dir), ["case_id"])
+    return metrics.category_shares(shared_selection(spark, tables_dir, metrics.DIMENSIONS), ["case_id"])
 
 
 def unmatched_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,9 @@ def timeline_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeline_charts(sel: DataFrame) -> DataFrame:
-    charted = cut_lineage(candles.timeline_accounts(sel, candles.case_candles(sel)))
+    """The charted candles with their titles; they are dealt by account once, for all steps."""
+    by_account = dealt(candles.case_candles(sel), "case_id", "account")
+    charted = bucketed(candles.timeline_accounts(sel, by_account), "case_id", "account")
     titles = candles.timeline_titles(sel, charted)
     return candles.timeline_series(charted).join(titles, ["case_id", "account"], "left").select(
         "case_id", "side", "day", "account", "name", "txn_type", "series", "title", *candles.CANDLE_VALUES

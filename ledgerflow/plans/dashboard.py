@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import accounts, flows, graph, metrics, selection
+from ledgerflow.operators import accounts, flows, geo, graph, metrics, selection
 from ledgerflow.operators.workbook_rows import with_row_order
 from ledgerflow.plans import cases
 from ledgerflow.plans.workbook_jobs import workbook_ingest
@@ -41,15 +41,17 @@ def write_dashboard(ledger: DataFrame, picks: DataFrame, out_dir: str) -> DataFr
     sel = cut_lineage(selection.select_transactions(ledger, picks, columns=VIEW_COLUMNS))
     nodes = flows.flow_nodes(sel)
     views = {
-        "category_shares": metrics.category_shares(sel, ["case_id"]),
+        "category_shares": by_case(metrics.category_shares(sel, ["case_id"])),
+        # Stays dealt by account: its texts are too long to be moved again for each case.
         "account_summaries": cases.summary_display(accounts.account_summary(ledger, sel, with_text=True)),
-        "timeline_candles": cases.timeline_charts(sel),
-        "flow_nodes": nodes,
-        "flow_links": flows.flow_links(sel, nodes),
-        "map_layers": cases.map_layers(sel),
+        "timeline_candles": by_case(cases.timeline_charts(sel)),
+        "flow_nodes": by_case(nodes),
+        "flow_links": by_case(flows.flow_links(sel, nodes)),
+        # Labels and arrowheads are drawn after the move.
+        "map_layers": geo.map_layers(by_case(cases.segments(sel))),
     }
     for name, df in views.items():
-        by_case(df).write.partitionBy("case_id").parquet(f"{out_dir}/{name}")
+        df.write.partitionBy("case_id").parquet(f"{out_dir}/{name}", compression="zstd")
     graph.write_export(by_case(cases.graph_records(sel)), f"{out_dir}/graph_export", ["case_id"])
     figures = metrics.case_figures(sel, picks)
     figures.write.parquet(f"{out_dir}/figures")
