@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import class_ngrams as cn
 
@@ -78,3 +79,18 @@ def test_rounds_never_lower_the_likelihood(spark):
         tables.append(cn.moved(words, tables[-1]))
     gains = [gain(t) for t in tables[1:]]
     assert all(later >= earlier - 1 for earlier, later in zip(gains, gains[1:])) and gains[-1] > gains[0]
+
+
+def test_texts_are_read_twice(spark):
+    """Once to count the words and once to look them up; all later steps read what was found."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    texts = sentences(4, 50)
+    training = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").select(F.udf(read, "binary")("text").alias("text"))
+    docs = spark.createDataFrame([(1, 1, b"d1 n1 v1")], "row bigint, doc_id bigint, text binary")
+    assert len(cn.score_texts(docs, training).collect()) == 1
+    assert reads.value == 2 * len(texts)
