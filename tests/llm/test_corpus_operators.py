@@ -76,6 +76,16 @@ def test_repeated_passages_match_all_windows(docs, no_docs):
     assert repeated_passages.trimmed_documents(no_docs).count() == 0
 
 
+def test_places_of_a_very_common_passage_are_spread_over_groups(spark):
+    # Every 400 bytes of a ruled line are the same passage.
+    docs = spark.createDataFrame([(i, "-" * 1500) for i in range(4)], "doc_id bigint, text string")
+    keyed = docs.withColumn(repeated_passages.KEY, F.xxhash64("doc_id", "text"))
+    sizes = [r["count"] for r in repeated_passages.grouped_suffixes(keyed).groupBy("group").count().collect()]
+    assert sum(sizes) == 4 * 1101
+    assert len(sizes) > 1 and max(sizes) < 1.2 * sum(sizes) / len(sizes)
+    assert [(len(r.kept), r.spans) for r in repeated_passages.without_repeats(docs).select("cut.*").collect()] == [(0, 1)] * 4
+
+
 def test_pipeline_cuts_passages_of_just_over_fifty_words(spark):
     rng = random.Random(6)
     passage = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(52))
