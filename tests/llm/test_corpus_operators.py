@@ -86,6 +86,23 @@ def test_places_of_a_very_common_passage_are_spread_over_groups(spark):
     assert [(len(r.kept), r.spans) for r in repeated_passages.without_repeats(docs).select("cut.*").collect()] == [(0, 1)] * 4
 
 
+def test_texts_that_share_a_very_common_passage_part_ways(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = sentence(rng, 200)[:450]
+    rows = [(i, f"{rng.random()} {sentence(rng, 90)}{passage}{sentence(rng, 90)} {rng.random()}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    keyed = docs.withColumn(repeated_passages.KEY, F.xxhash64("doc_id", "text"))
+    found = []
+    for common in (10**9, 60):
+        monkeypatch.setattr(repeated_passages, "COMMON", common)
+        sizes = [r["count"] for r in repeated_passages.grouped_suffixes(keyed).groupBy("group").count().collect()]
+        cut = repeated_passages.without_repeats(docs).select("document.doc_id", "cut.*").collect()
+        found.append((max(sizes) * len(sizes) / sum(sizes), sorted((r.doc_id, bytes(r.kept), r.spans) for r in cut)))
+    (together, expected), (apart, kept) = found
+    assert kept == expected and all(spans == 1 for _, _, spans in kept)
+    assert together > 2 and apart < 1.5
+
+
 def test_pipeline_cuts_passages_of_just_over_fifty_words(spark):
     rng = random.Random(6)
     passage = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(52))
